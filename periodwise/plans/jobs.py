@@ -317,3 +317,130 @@ def next_period_availability_forecast(spark: SparkSession, base: str) -> DataFra
     from periodwise.operators.statement_stats import next_period_forecast
 
     return next_period_forecast(av.period_first_seen(tb.period_availability(spark, base)))
+
+
+# --------------------------------------------------------------------------- jobs that write
+
+
+def scrape_recent_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Pages to today's availability snapshot (headed CSV, replacing the previous one), read back."""
+    from periodwise.plans.scrape import scrape_to_snapshot
+    from periodwise.session import work_dir
+
+    return scrape_to_snapshot(spark, tb.ticker_pages(spark, base), work_dir(spark, "availability_snapshot"), RUN_AS_OF)
+
+
+def availability_snapshot_write(spark: SparkSession, base: str) -> DataFrame:
+    """The stored snapshot as read back: equal to the scrape rows as a multiset."""
+    return scrape_recent_periods(spark, base)
+
+
+def append_availability_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    from periodwise.plans.scrape import append_to_history
+
+    return append_to_history(tb.period_availability(spark, base), scrape_recent_periods(spark, base))
+
+
+def build_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Write all twelve statement tables; one report row per table."""
+    from periodwise.plans.statements import build_report
+    from periodwise.plans.statements import build_statements as build
+    from periodwise.session import work_dir
+
+    return build_report(spark, build(spark, tb.doc_store(spark, base), work_dir(spark, "statements")))
+
+
+def incremental_statement_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """Statement cells of the documents the merge replaced, computed from the merged store snapshot."""
+    from periodwise.session import work_dir
+    from periodwise.sources.snapshots import SnapshotStore
+
+    merged = up.document_upsert(tb.doc_store(spark, base), tb.doc_fetches(spark, base))
+    store = SnapshotStore(spark, work_dir(spark, "document_store"))
+    version = store.write(merged)
+    return up.incremental_cells(store.read(version))
+
+
+def selective_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """One daily cycle with the logged API answers standing in for the vendor; returns the new store."""
+    from periodwise.plans.refresh import selective_refresh as run
+    from periodwise.session import work_dir
+
+    result = run(
+        spark,
+        tb.period_availability(spark, base),
+        tb.doc_store(spark, base),
+        tb.doc_fetches(spark, base),
+        work_dir(spark, "refresh"),
+    )
+    return spark.read.parquet(result.store_path)
+
+
+def ticker_alias_groups(spark: SparkSession, base: str) -> DataFrame:
+    from periodwise.functions.periods import trim_blanks
+    from periodwise.operators.aliases import ticker_alias_groups as groups
+
+    scanned = docs.document_scan(tb.doc_store(spark, base))
+    sources = [
+        tb.ticker_list(spark, base).select("ticker"),
+        tb.period_availability(spark, base).select("ticker"),
+        tb.doc_fetches(spark, base).select("ticker"),
+        scanned.select("ticker"),
+    ]
+    nodes = sources[0]
+    for s in sources[1:]:
+        nodes = nodes.unionByName(s)
+    nodes = nodes.select(trim_blanks(F.col("ticker")).alias("ticker")).where(
+        F.col("ticker").isNotNull() & (F.col("ticker") != "")
+    )
+    symbol = trim_blanks(F.try_variant_get(F.col("doc"), "$.company.symbol", "string"))
+    is_text = F.schema_of_variant(F.try_variant_get(F.col("doc"), "$.company.symbol", "variant")) == "STRING"
+    edges = scanned.where("valid").select(trim_blanks(F.col("ticker")).alias("ticker"), F.when(is_text, symbol).alias("symbol"))
+    edges = edges.where(F.col("symbol").isNotNull() & (F.col("symbol") != "") & (F.col("ticker") != ""))
+    return groups(nodes, edges)
+
+
+def fetch_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Worklist requests run through the fetch job, answered from each ticker's latest logged response."""
+    from periodwise.operators.fetch import CachedResponseTransport
+    from periodwise.operators.fetch import fetch_documents as run
+
+    requests = fr.api_requests(stale_tickers(spark, base))
+    latest = tb.doc_fetches(spark, base).groupBy("ticker").agg(
+        F.max_by(F.struct("http_status", "body", "error"), F.struct("requested_at", "request_id")).alias("r")
+    )
+    cached = requests.join(latest, "ticker", "left").select(
+        "ticker",
+        "url",
+        F.col("r.http_status").alias("cached_status"),
+        F.col("r.body").alias("cached_body"),
+        F.col("r.error").alias("cached_error"),
+    )
+    return run(cached, CachedResponseTransport())
+
+
+def fetch_pages_with_retry(spark: SparkSession, base: str) -> DataFrame:
+    """Page requests for every listed ticker with retries, answered from the latest stored page response.
+
+    The responses are written (the store the scrape reads) and returned as read back.
+    """
+    from periodwise.operators.fetch import CachedResponseTransport, fetch_with_retry
+    from periodwise.session import work_dir
+
+    requests = un.page_request_urls(tb.ticker_list(spark, base)).distinct()
+    latest = tb.ticker_pages(spark, base).groupBy("url").agg(
+        F.max_by(F.struct("http_status", "html"), "fetched_at").alias("r")
+    )
+    cached = requests.join(latest, "url", "left").select(
+        "ticker",
+        "url",
+        F.col("r.http_status").alias("cached_status"),
+        F.col("r.html").alias("cached_body"),
+        F.when(F.col("r.http_status") != 200, F.concat(F.lit("HTTP "), F.col("r.http_status"))).alias("cached_error"),
+    )
+    log = fetch_with_retry(cached, CachedResponseTransport(), attempts=10, retry_delay=0.0, pause=0.0)
+    out = work_dir(spark, "page_responses")
+    log.select(
+        "ticker", "url", F.col("requested_at").alias("fetched_at"), "http_status", F.col("body").alias("html"), "attempts", "error"
+    ).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
