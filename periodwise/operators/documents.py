@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from periodwise.functions.json_values import object_parses_ignoring_repeats, parse_object, variant_int, variant_text
 from periodwise.functions.names import is_document_key, ticker_from_key
 from periodwise.functions.periods import year_month_to_date
+from periodwise.sources.tables import spread
 
 # The two frequency blocks and six sections of a document; each pair is one statement table.
 FREQUENCIES = ("annuals", "quarterly")
@@ -63,7 +64,7 @@ def document_scan(doc_store: DataFrame) -> DataFrame:
 
     Columns: object_key, ticker, body, modified_at, valid, has_quarterly, doc (variant or NULL).
     """
-    scanned = doc_store.where(is_document_key(F.col("object_key"))).select(
+    scanned = spread(doc_store.where(is_document_key(F.col("object_key")))).select(
         "object_key",
         ticker_from_key(F.col("object_key")).alias("ticker"),
         "body",
@@ -82,9 +83,19 @@ def document_scan(doc_store: DataFrame) -> DataFrame:
     )
 
 
+def only_valid(scanned: DataFrame, *cols: str) -> DataFrame:
+    """Valid documents of a scan, keeping ``cols`` and ``doc``.
+
+    The rows are emitted by a generator over a zero-or-one-element array
+    rather than by a filter: a filter on the parsed column would be pushed
+    below the projection and parse every body a second time.
+    """
+    return scanned.select(*cols, F.explode(F.array_compact(F.array("doc"))).alias("doc"))
+
+
 def parse_documents(doc_store: DataFrame) -> DataFrame:
     """Valid documents only: ticker, object_key, doc (variant)."""
-    return document_scan(doc_store).where("valid").select("ticker", "object_key", "doc")
+    return only_valid(document_scan(doc_store), "ticker", "object_key")
 
 
 def _path(frequency: str, *keys: str) -> str:
@@ -92,33 +103,36 @@ def _path(frequency: str, *keys: str) -> str:
     return f'$.financials.{frequency}{parts}'
 
 
-def _block(doc: Column, frequency: str) -> Column:
-    """Everything one frequency contributes: labels, flags, n and the six section maps."""
+def _block(doc: Column, frequency: str, maps: str | None = "values", sections: Sequence[str] = SECTIONS) -> Column:
+    """Everything one frequency contributes: labels, flags, n and (optionally) section maps.
+
+    ``maps`` chooses how each section object is read: ``"values"`` as
+    ``map<string, variant>`` (every key, whatever its value), ``"arrays"`` as
+    ``map<string, array<variant>>`` (non-arrays become NULL), or ``None`` to
+    skip sections when only the period axis is needed.
+    """
     labels = F.try_variant_get(doc, _path(frequency, "Fiscal Year"), "array<variant>")
     flags = F.try_variant_get(doc, _path(frequency, "Preliminary"), "array<variant>")
     n = F.when(labels.isNotNull() & flags.isNotNull(), F.least(F.array_size(labels), F.array_size(flags)))
-    sections = F.array(
-        *[
-            F.struct(
-                F.lit(s).alias("section"),
-                F.try_variant_get(doc, _path(frequency, s), "map<string,array<variant>>").alias("arrays"),
-                F.try_variant_get(doc, _path(frequency, s), "map<string,variant>").alias("values"),
-            )
-            for s in SECTIONS
-        ]
-    )
-    return F.struct(
-        F.lit(frequency).alias("frequency"),
-        labels.alias("labels"),
-        flags.alias("flags"),
-        n.alias("n"),
-        sections.alias("sections"),
-    )
-
-
-def frequency_blocks(parsed: DataFrame, frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
+    fields = [F.lit(frequency).alias("frequency"), labels.alias("labels"), flags.alias("flags"), n.alias("n")]
+    if maps is not None:
+        target = "map<string,variant>" if maps == "values" else "map<string,array<variant>>"
+        fields.append(
+            F.array(
+                *[
+                    F.struct(F.lit(s).alias("section"), F.try_variant_get(doc, _path(frequency, s), target).alias(maps))
+                    for s in sections
+                ]
+            ).alias("sections")
+        )
+    return F.struct(*fields)
+
+
+def frequency_blocks(
+    parsed: DataFrame, frequencies: Sequence[str] = FREQUENCIES, maps: str | None = "values"
+) -> DataFrame:
     """One row per (valid document, frequency); the variant is dropped after extraction."""
-    blocks = F.array(*[_block(F.col("doc"), f) for f in frequencies])
+    blocks = F.array(*[_block(F.col("doc"), f, maps) for f in frequencies])
     return parsed.select("ticker", F.explode(blocks).alias("b")).select("ticker", "b.*")
 
 
@@ -143,7 +157,7 @@ def _positions(blocks: DataFrame, *keep: str) -> DataFrame:
 
 def explode_periods(parsed: DataFrame) -> DataFrame:
     """The period axis: one row per ticker, frequency and statement-table position."""
-    rows = _positions(frequency_blocks(parsed))
+    rows = _positions(frequency_blocks(parsed, maps=None))
     return rows.select(
         "ticker",
         "frequency",
@@ -298,13 +312,8 @@ def flatten_section(
     clashes = name_collisions(keys)
     if clashes:
         raise ColumnCollisionError(f"{table_name(frequency, section)}: column names collide: {clashes[:10]}")
-    blocks = parsed.select("ticker", _block(F.col("doc"), frequency).alias("b")).select(
-        "ticker",
-        "b.frequency",
-        "b.labels",
-        "b.flags",
-        "b.n",
-        F.filter("b.sections", lambda s: s["section"] == section)[0]["arrays"].alias("arrays"),
+    blocks = parsed.select("ticker", _block(F.col("doc"), frequency, "arrays", (section,)).alias("b")).select(
+        "ticker", "b.frequency", "b.labels", "b.flags", "b.n", F.col("b.sections")[0]["arrays"].alias("arrays")
     )
     rows = _positions(blocks, "arrays")
     metric_cols = [
@@ -352,15 +361,15 @@ def latest_loaded_period(parsed: DataFrame) -> DataFrame:
     Tickers are unique per document, so the maximum is taken inside each row
     with array functions: no explode and no shuffle.
     """
-    blocks = frequency_blocks(parsed, ("quarterly",)).where(F.col("n") > 0)
+    blocks = frequency_blocks(parsed, ("quarterly",), maps=None).where(F.col("n") > 0)
     dates = F.transform(F.slice("labels", 1, F.col("n")), lambda e: year_month_to_date(variant_text(e)))
     return blocks.select("ticker", F.array_max(dates).alias("latest"))
 
 
 def document_profile(doc_store: DataFrame) -> DataFrame:
     """Size and shape of every valid document, computed per row without a shuffle."""
-    scanned = document_scan(doc_store).where("valid")
-    blocks = F.array(*[_block(F.col("doc"), f) for f in FREQUENCIES])
+    scanned = only_valid(document_scan(doc_store), "ticker", "body")
+    blocks = F.array(*[_block(F.col("doc"), f, "values") for f in FREQUENCIES])
     with_blocks = scanned.select("ticker", "body", blocks.alias("blocks"))
 
     def n_of(i: int) -> Column:
@@ -403,8 +412,9 @@ def document_profile(doc_store: DataFrame) -> DataFrame:
 
 def document_rejects(doc_store: DataFrame) -> DataFrame:
     """Documents that give no statement row, each with the first reason that applies."""
-    doc = parse_object(F.col("body"))
-    blocks = F.array(*[_block(doc, f) for f in FREQUENCIES])
+    parsed = spread(doc_store).select("object_key", "body", parse_object(F.col("body")).alias("doc"))
+    doc = F.col("doc")
+    blocks = F.array(*[_block(doc, f, maps=None) for f in FREQUENCIES])
     gives_rows = F.coalesce(F.exists(blocks, lambda b: b["n"] > 0), F.lit(False))
     # a key holding JSON null is still present: the lookup then gives a variant null, not SQL NULL
     has_error = F.try_variant_get(doc, "$.error", "variant").isNotNull()
@@ -420,4 +430,5 @@ def document_rejects(doc_store: DataFrame) -> DataFrame:
         .when(has_error & ~has_financials, "error_document")
         .otherwise("no_periods")
     )
-    return doc_store.select("object_key", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # zero or one output row per document, emitted by a generator so the parse is not repeated in a filter
+    return parsed.select("object_key", F.explode(F.array_compact(F.array(reason))).alias("reason"))

@@ -297,7 +297,7 @@ def coverage_report(spark: SparkSession, base: str) -> DataFrame:
     pages = _pages(spark, base)
     store = tb.doc_store(spark, base)
     scanned = docs.document_scan(store)
-    parsed = scanned.where("valid").select("ticker", "object_key", "doc")
+    parsed = docs.only_valid(scanned, "ticker", "object_key")
     quarterly = docs.frequency_blocks(parsed, ("quarterly",)).select(
         "ticker", F.coalesce(F.col("n"), F.lit(0)).alias("rows")
     )
@@ -395,7 +395,9 @@ def ticker_alias_groups(spark: SparkSession, base: str) -> DataFrame:
     )
     symbol = trim_blanks(F.try_variant_get(F.col("doc"), "$.company.symbol", "string"))
     is_text = F.schema_of_variant(F.try_variant_get(F.col("doc"), "$.company.symbol", "variant")) == "STRING"
-    edges = scanned.where("valid").select(trim_blanks(F.col("ticker")).alias("ticker"), F.when(is_text, symbol).alias("symbol"))
+    edges = docs.only_valid(scanned, "ticker").select(
+        trim_blanks(F.col("ticker")).alias("ticker"), F.when(is_text, symbol).alias("symbol")
+    )
     edges = edges.where(F.col("symbol").isNotNull() & (F.col("symbol") != "") & (F.col("ticker") != ""))
     return groups(nodes, edges)
 
