@@ -335,3 +335,150 @@ def clean_ticker_universe(base):
             continue
         per[t.strip()].append(r["exchange"])
     return [(t, len(ex), len({e for e in ex if e is not None})) for t, ex in per.items()]
+
+
+def document_scan(base):
+    out = []
+    for r in rows(base, "doc_store"):
+        t = doc_ticker(r["object_key"])
+        if t is None:
+            continue
+        d, _ = parse_doc(r["body"])
+        hq = d is not None and isinstance(d.get("financials"), dict) and isinstance(d["financials"].get("quarterly"), dict)
+        out.append((t, d is not None, hq, naive(r["modified_at"])))
+    return out
+
+
+def document_profile(base):
+    out = []
+    for r in rows(base, "doc_store"):
+        t = doc_ticker(r["object_key"])
+        d, _ = parse_doc(r["body"]) if t is not None else (None, None)
+        if d is None:
+            continue
+        metrics, ragged = 0, False
+        for f in FREQS:
+            b = block(d, f)
+            if b is None:
+                continue
+            fy = b.get("Fiscal Year")
+            for s in SECTIONS:
+                sec = b.get(s)
+                if not isinstance(sec, dict):
+                    continue
+                metrics += len(sec)
+                for arr in sec.values():
+                    if not isinstance(arr, list) or (isinstance(fy, list) and len(arr) != len(fy)):
+                        ragged = True
+        out.append((t, len(r["body"].encode("utf-8")), len(periods(d, "annuals")), len(periods(d, "quarterly")), metrics, ragged))
+    return out
+
+
+def section_keys_first(base):
+    docs = valid_docs(rows(base, "doc_store"))
+    if not docs:
+        return []
+    t = min(docs, key=lambda k: k.encode("utf-8"))
+    out = []
+    for f in FREQS:
+        b = block(docs[t], f)
+        if b is None:
+            continue
+        for s in SECTIONS:
+            if isinstance(b.get(s), dict):
+                out.extend((f, s, m) for m in b[s])
+    return out
+
+
+def bounded_text_violations(base):
+    out = []
+    for t, f, s, i, fy, p, m, v in statement_cells(base):
+        if v is not None and len(v) > 20:
+            out.append(("value", t, f, s, i, m, v, len(v)))
+    for t, f, i, fy, p, pm in explode_periods(base):
+        if fy is not None and len(fy) > 10:
+            out.append(("label", t, f, None, i, None, fy, len(fy)))
+    return out
+
+
+def monthly_quota_usage(base):
+    c, failed = Counter(), Counter()
+    for r in rows(base, "doc_fetches"):
+        m = naive(r["requested_at"]).strftime("%Y-%m")
+        c[m] += 1
+        failed[m] += not success(r)
+    return [(m, n, failed[m], n > 2000) for m, n in c.items()]
+
+
+def availability_duplicates(base):
+    per = defaultdict(Counter)
+    for r in rows(base, "period_availability"):
+        per[r["ticker"]][(r["period_label"], r["shares_outstanding_eop"], naive(r["load_date"]))] += 1
+    out = []
+    for t, c in per.items():
+        total, distinct = sum(c.values()), len(c)
+        if total > distinct:
+            out.append((t, total, distinct, total - distinct))
+    return out
+
+
+def parse_month_labels(base):
+    labels = {r["period_label"] for r in rows(base, "period_availability") if r["period_label"] is not None}
+    return [(lab, month_label(lab)) for lab in labels]
+
+
+def orphan_documents(base):
+    listed = {r["ticker"].strip() for r in rows(base, "ticker_list") if r["ticker"] is not None}
+    return [(k, t) for k, t, *_ in [(r["object_key"], doc_ticker(r["object_key"])) for r in rows(base, "doc_store")] if t is not None and t not in listed]
+
+
+def retry_failed_fetches(base):
+    stale = {r[0] for r in stale_detail(base)}
+    per = defaultdict(list)
+    for r in rows(base, "doc_fetches"):
+        if r["ticker"] in stale:
+            per[r["ticker"]].append(r)
+    out = []
+    for t, rs in per.items():
+        rs.sort(key=lambda r: (naive(r["requested_at"]), r["request_id"]))
+        if success(rs[-1]):
+            continue
+        k = 0
+        for r in reversed(rs):
+            if success(r):
+                break
+            k += 1
+        out.append((t, rs[-1]["http_status"], rs[-1]["error"], k))
+    return out
+
+
+def statement_changes(base):
+    store = {r["object_key"]: r["body"] for r in rows(base, "doc_store")}
+    out = []
+    for k, body, _, source, _ in document_upsert(base):
+        if source != "fetched" or k not in store:
+            continue
+        t = doc_ticker(k)
+        old, _ = parse_doc(store[k])
+        new, _ = parse_doc(body)
+        if old is None or new is None:
+            continue
+
+        def keyed(d):
+            cells = {}
+            for f in FREQS:
+                labels = Counter(fy for _, fy, _ in periods(d, f))
+                for _, ff, s, i, fy, p, m, v in cells_of(t, d):
+                    if ff == f and fy is not None and labels[fy] == 1:
+                        cells[(f, s, fy, m)] = v
+            return cells
+
+        a, b = keyed(old), keyed(new)
+        for key in a.keys() | b.keys():
+            if key not in b:
+                out.append((t, *key, "removed", a[key], None))
+            elif key not in a:
+                out.append((t, *key, "added", None, b[key]))
+            elif a[key] != b[key]:
+                out.append((t, *key, "changed", a[key], b[key]))
+    return out

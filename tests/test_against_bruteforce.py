@@ -23,6 +23,16 @@ CASES = {
     "period_first_seen": (jobs.period_first_seen, bf.period_first_seen),
     "document_rejects": (jobs.document_rejects, bf.document_rejects),
     "clean_ticker_universe": (jobs.clean_ticker_universe, bf.clean_ticker_universe),
+    "document_scan": (jobs.document_scan, bf.document_scan),
+    "document_profile": (jobs.document_profile, bf.document_profile),
+    "section_keys_first": (jobs.section_keys_first, bf.section_keys_first),
+    "bounded_text_violations": (jobs.bounded_text_violations, bf.bounded_text_violations),
+    "monthly_quota_usage": (jobs.monthly_quota_usage, bf.monthly_quota_usage),
+    "availability_duplicates": (jobs.availability_duplicates, bf.availability_duplicates),
+    "parse_month_labels": (jobs.parse_month_labels, bf.parse_month_labels),
+    "orphan_documents": (jobs.orphan_documents, bf.orphan_documents),
+    "retry_failed_fetches": (jobs.retry_failed_fetches, bf.retry_failed_fetches),
+    "statement_changes": (jobs.statement_changes, bf.statement_changes),
 }
 
 
