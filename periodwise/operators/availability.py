@@ -121,3 +121,30 @@ def append_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     """History followed by today's scrape rows; a union that keeps every row and duplicate."""
     cols = ["ticker", "period_label", "shares_outstanding_eop", "load_date"]
     return history.select(*cols).unionByName(snapshot.select(*cols))
+
+
+# DuckDB reference SQL over the table ``period_availability``, used to check the jobs above.
+# A month label parses when, trimmed and upper-cased, it is a known three-letter month plus two digits.
+_MONTH_SQL = """
+CASE WHEN regexp_full_match(upper(trim({c})), '(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)[0-9]{{2}}')
+THEN make_date(
+  CASE WHEN CAST(right(trim({c}), 2) AS INTEGER) >= 69 THEN 1900 ELSE 2000 END + CAST(right(trim({c}), 2) AS INTEGER),
+  CAST((strpos('JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC', upper(left(trim({c}), 3))) + 2) / 3 AS INTEGER), 1)
+END"""
+
+LATEST_AVAILABLE_PERIOD_SQL = f"""
+SELECT ticker, max({_MONTH_SQL.format(c='period_label')}) AS latest
+FROM period_availability GROUP BY ticker
+"""
+
+PARSE_MONTH_LABELS_SQL = f"""
+SELECT label, {_MONTH_SQL.format(c='label')} AS period
+FROM (SELECT DISTINCT period_label AS label FROM period_availability WHERE period_label IS NOT NULL)
+"""
+
+AVAILABILITY_DUPLICATES_SQL = """
+SELECT ticker, sum(n) AS total_rows, count(*) AS distinct_rows, sum(n) - count(*) AS duplicate_rows
+FROM (SELECT ticker, period_label, shares_outstanding_eop, load_date, count(*) AS n
+      FROM period_availability GROUP BY ALL)
+GROUP BY ticker HAVING sum(n) > count(*)
+"""

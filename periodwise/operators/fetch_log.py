@@ -86,3 +86,33 @@ def document_object_keys(fetches: DataFrame) -> DataFrame:
     tickers = fetches.select("ticker").distinct()
     keyed = tickers.select("ticker", object_key(F.col("ticker")).alias("object_key"))
     return keyed.select("ticker", "object_key", ticker_from_key(F.col("object_key")).alias("ticker_back"))
+
+
+# DuckDB reference SQL over the table ``doc_fetches``, used to check the jobs above.
+MONTHLY_QUOTA_USAGE_SQL = """
+SELECT strftime(requested_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       count(*) AS calls,
+       count(*) FILTER (WHERE NOT coalesce(http_status = 200 AND body IS NOT NULL AND error IS NULL, false)) AS failed,
+       count(*) > 2000 AS over_quota
+FROM doc_fetches GROUP BY 1
+"""
+
+FETCH_OUTCOME_SUMMARY_SQL = """
+WITH ranked AS (
+  SELECT *, coalesce(http_status = 200 AND body IS NOT NULL AND error IS NULL, false) AS ok,
+         row_number() OVER (PARTITION BY ticker ORDER BY requested_at DESC, request_id DESC) AS rn
+  FROM doc_fetches)
+SELECT ticker,
+       count(*) AS requests,
+       count(*) FILTER (WHERE ok) AS successes,
+       max(requested_at) AS last_requested_at,
+       max(http_status) FILTER (WHERE rn = 1) AS last_status,
+       max(error) FILTER (WHERE rn = 1) AS last_error,
+       bool_or(ok) FILTER (WHERE rn = 1) AS last_ok
+FROM ranked GROUP BY ticker
+"""
+
+DOCUMENT_OBJECT_KEYS_SQL = """
+SELECT ticker, 'statements/' || ticker || '.json' AS object_key, ticker AS ticker_back
+FROM (SELECT DISTINCT ticker FROM doc_fetches)
+"""

@@ -113,3 +113,19 @@ def coverage_report(
         F.sum("quarterly_rows").cast("bigint").alias("quarterly_rows"),
         F.bool_or("stale").alias("stale"),
     )
+
+
+# DuckDB reference SQL over the table ``ticker_list``, used to check the jobs above.
+TICKER_UNIVERSE_SCAN_SQL = "SELECT ticker FROM ticker_list"
+
+PAGE_REQUEST_URLS_SQL = """
+SELECT ticker, replace('https://data.example.net/term/shares/' || ticker || '/shares-outstanding/', ' ', '%20') AS url
+FROM ticker_list WHERE ticker IS NOT NULL
+"""
+
+CLEAN_TICKER_UNIVERSE_SQL = """
+SELECT trim(ticker, E' \\t\\n\\r') AS ticker, count(*) AS listings, count(DISTINCT exchange) AS venues
+FROM ticker_list
+WHERE ticker IS NOT NULL AND trim(ticker, E' \\t\\n\\r') <> ''
+GROUP BY 1
+"""
