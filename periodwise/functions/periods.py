@@ -53,3 +53,13 @@ def year_month_to_date(c: Column | str) -> Column:
 def months_between_months(later: Column, earlier: Column) -> Column:
     """Whole months from ``earlier`` to ``later`` (both first-of-month dates)."""
     return (F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+
+
+def utc_month(ts: Column | str) -> Column:
+    """``YYYY-MM`` of an instant in UTC, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyy-MM")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodwise.functions.periods import month_label_to_date, trim_blanks
+from periodwise.functions.periods import month_label_to_date, trim_blanks, utc_date
 
 # Relative standard deviation for the distinct-ticker sketch; keeps every count well inside 2 %.
 DISTINCT_SKETCH_RSD = 0.004
@@ -83,7 +83,7 @@ def period_first_seen(availability: DataFrame) -> DataFrame:
         "first_seen",
         "last_seen",
         "snapshots",
-        F.datediff(F.to_date("first_seen"), F.last_day("period")).alias("lag_days"),
+        F.datediff(utc_date("first_seen"), F.last_day("period")).alias("lag_days"),
     )
 
 

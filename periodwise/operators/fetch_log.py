@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodwise.functions.names import object_key
+from periodwise.functions.periods import utc_month
 
 MONTHLY_QUOTA = 2000
 
@@ -48,7 +49,7 @@ def fetch_outcome_summary(fetches: DataFrame) -> DataFrame:
 
 def monthly_quota_usage(fetches: DataFrame, quota: int = MONTHLY_QUOTA) -> DataFrame:
     ok = F.coalesce(is_success(), F.lit(False))
-    agg = fetches.groupBy(F.date_format("requested_at", "yyyy-MM").alias("month")).agg(
+    agg = fetches.groupBy(utc_month("requested_at").alias("month")).agg(
         F.count(F.lit(1)).alias("calls"), F.count(F.when(~ok, 1)).alias("failed")
     )
     return agg.select("month", "calls", "failed", (F.col("calls") > quota).alias("over_quota"))

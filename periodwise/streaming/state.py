@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from periodwise.functions.periods import month_label_to_date
+from periodwise.functions.periods import month_label_to_date, utc_date
 from periodwise.operators import upsert as up
 from periodwise.sources.snapshots import SnapshotStore
 
@@ -95,7 +95,7 @@ def daily_fetch_counts_stream(
         )
         .groupBy(F.window("requested_at", "1 day").alias("w"), "outcome")
         .agg(F.count(F.lit(1)).alias("requests"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "outcome", "requests")
+        .select(utc_date(F.col("w.start")).alias("day"), "outcome", "requests")
     )
 
     def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
