@@ -47,6 +47,10 @@ def build_statements(spark: SparkSession, doc_store: DataFrame, out_root: str) -
     parsed = docs.parse_documents(doc_store).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keys = discover_all_keys(parsed)
+        # every table of a frequency has the rows of that frequency's period axis
+        per_frequency = {
+            r.frequency: r["count"] for r in docs.explode_periods(parsed).groupBy("frequency").count().collect()
+        }
         results: list[TableBuild] = []
         for frequency in docs.FREQUENCIES:
             for section in docs.SECTIONS:
@@ -58,8 +62,7 @@ def build_statements(spark: SparkSession, doc_store: DataFrame, out_root: str) -
                     continue
                 path = f"{out_root}/{name}"
                 docs.flatten_section(parsed, frequency, section, keys=names).write.mode("overwrite").parquet(path)
-                count = spark.read.parquet(path).count()
-                results.append(TableBuild(name, count, len(names), path))
+                results.append(TableBuild(name, int(per_frequency.get(frequency, 0)), len(names), path))
         docs.bounded_text_violations(parsed).write.mode("overwrite").parquet(f"{out_root}/_bounded_text_violations")
         docs.document_rejects(doc_store).write.mode("overwrite").parquet(f"{out_root}/_document_rejects")
         return results
