@@ -123,7 +123,7 @@ def append_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     return history.select(*cols).unionByName(snapshot.select(*cols))
 
 
-# DuckDB reference SQL over the table ``period_availability``, used to check the jobs above.
+# DuckDB SQL stating the same results, over the table ``period_availability``, used to check the jobs above.
 # A month label parses when, trimmed and upper-cased, it is a known three-letter month plus two digits.
 _MONTH_SQL = """
 CASE WHEN regexp_full_match(upper(trim({c})), '(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)[0-9]{{2}}')

@@ -89,7 +89,7 @@ def document_object_keys(fetches: DataFrame) -> DataFrame:
     return keyed.select("ticker", "object_key", ticker_from_key(F.col("object_key")).alias("ticker_back"))
 
 
-# DuckDB reference SQL over the table ``doc_fetches``, used to check the jobs above.
+# DuckDB SQL stating the same results, over the table ``doc_fetches``, used to check the jobs above.
 MONTHLY_QUOTA_USAGE_SQL = """
 SELECT strftime(requested_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
        count(*) AS calls,

@@ -115,7 +115,7 @@ def coverage_report(
     )
 
 
-# DuckDB reference SQL over the table ``ticker_list``, used to check the jobs above.
+# DuckDB SQL stating the same results, over the table ``ticker_list``, used to check the jobs above.
 TICKER_UNIVERSE_SCAN_SQL = "SELECT ticker FROM ticker_list"
 
 PAGE_REQUEST_URLS_SQL = """

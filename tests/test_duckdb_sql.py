@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL, run over the same Parquet tables."""
+"""Jobs against DuckDB SQL stating the same results, run over the same Parquet tables."""
 
 import os
 
@@ -34,7 +34,7 @@ def run_sql(base, sql):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name):
+def test_matches_duckdb_sql(spark, data_dir, name):
     job, sql = CASES[name]
     for sub in ("sf0.01", "odd"):
         base = os.path.join(data_dir, sub)
