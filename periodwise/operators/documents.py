@@ -12,8 +12,8 @@ Row semantics of every statement table:
 * a metric array that is shorter, missing, or not an array gives NULL and never
   adds or removes rows; extra elements are ignored.
 
-The original build joined one flattened CTE per metric on (ticker, index).
-Here each document is parsed once into a variant, the label axis is exploded
+Joining one exploded relation per metric on (ticker, index) would cost a
+join per column.  Here each document is parsed once into a variant, the label axis is exploded
 once, and every metric is a positional lookup in the same row -- one
 ``Generate``, no join and no shuffle per table.
 """

@@ -7,7 +7,7 @@ of gathering all values of a period in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodwise.functions.periods import trim_blanks, year_month_to_date
@@ -41,13 +41,18 @@ def next_period_forecast(first_seen: DataFrame, accuracy: int = QUANTILE_ACCURAC
     newest quarter seen; its expected first sighting is that quarter's month end
     plus the ticker's median past lag (a mergeable sketch, so a ticker with a
     long history is never gathered in one place).  ``history`` is the number of
-    past quarters the median was learned from; ``lag_spread_days`` the
-    interquartile range of those lags.
+    past quarters the median was learned from (quarters already shown by the
+    ticker's first scrape are not appearances and are left out);
+    ``lag_spread_days`` is the interquartile range of those lags.
     """
-    per = first_seen.groupBy("ticker").agg(
+    # quarters already on the page at a ticker's first scrape say nothing about publication lag;
+    # the window runs over per-(ticker, quarter) rows, a handful per ticker whatever its scrape count
+    first_scrape = F.min("first_seen").over(Window.partitionBy("ticker"))
+    appeared = first_seen.withColumn("new", F.col("first_seen") > first_scrape)
+    per = appeared.groupBy("ticker").agg(
         F.max("period").alias("latest_period"),
-        F.count(F.lit(1)).alias("history"),
-        F.percentile_approx("lag_days", [0.25, 0.5, 0.75], accuracy).alias("q"),
+        F.count(F.when(F.col("new"), 1)).alias("history"),
+        F.percentile_approx(F.when(F.col("new"), F.col("lag_days")), [0.25, 0.5, 0.75], accuracy).alias("q"),
     )
     nxt = F.add_months(F.col("latest_period"), 3)
     median = F.col("q")[1]
