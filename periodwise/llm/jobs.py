@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodwise.llm import chat, language, quality, secret_scan, token_shards, url_rules
+from periodwise.llm import chat, language, mixing, quality, secret_scan, token_shards, url_rules
 from periodwise.sources.tables import read_table
 
 #: advertising-heavy domains are blocked but for the sections that editors vouch for
@@ -20,6 +20,10 @@ URL_RULES = [
     url_rules.Rule("allow", "org", "/fr/"),
 ]
 
+#: weights that the sources take in turn, and the size of the mix against that of the corpus
+MIX_WEIGHTS = [5, 2, 1]
+MIX_SHARE = 1.5
+
 
 def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -35,6 +39,11 @@ def tokenise_documents(spark: SparkSession, folder: str) -> DataFrame:
     return token_shards.tokenise(read_table(spark, folder, "documents"), vocabulary_file())
 
 
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into the weighted mix of sources."""
+    return mixing.mix_sizes(read_table(spark, folder, "documents"), MIX_WEIGHTS, MIX_SHARE)
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
     return quality.judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
