@@ -7,12 +7,7 @@ fetch log, stored documents).  Two kinds of edges join them:
   of its case group (a star, never all pairs);
 * a stored document's ticker and the ``company.symbol`` inside its valid body.
 
-Groups are the connected components, found with the alternating large-star /
-small-star algorithm (Kiveris et al., "Connected Components in MapReduce and
-Beyond", SoCC 2014): each round is a few joins and aggregations on the edge
-list, the number of rounds is logarithmic in the component size, and the
-edge list is checkpointed every round so lineage stays short and a lost
-executor costs only the current round.
+Groups are the connected components of these edges.
 """
 
 from __future__ import annotations
@@ -20,59 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodwise.session import checkpoint_root
-
-MAX_ROUNDS = 64
-
-
-def _normalise(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
-        .distinct()
-    )
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    nbr = _both_ways(edges)
-    m = nbr.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
-    out = nbr.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _normalise(out)
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    smaller = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = smaller.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return _normalise(spokes.unionByName(centre))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) where the component id is the smallest node of the component.
-
-    ``nodes`` has column ``node``; ``edges`` has ``a`` and ``b`` (both nodes).
-    """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    current = _normalise(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if nxt.subtract(current).isEmpty() and current.subtract(nxt).isEmpty():
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # converged: every component is a star around its smallest node
-    labels = current.groupBy("v").agg(F.min("u").alias("component")).withColumnRenamed("v", "node")
-    return nodes.select("node").distinct().join(labels, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component")
-    )
+from periodwise.operators.graphs import connected_components
 
 
 def ticker_alias_groups(nodes: DataFrame, symbol_edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from periodwise.operators.aliases import connected_components
+from periodwise.operators.graphs import connected_components
 from periodwise.operators.fetch import fetch_with_retry
 from periodwise.plans import jobs
 from periodwise.plans.refresh import selective_refresh
