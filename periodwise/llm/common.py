@@ -1,14 +1,12 @@
-"""Column helpers and storage shared by the training-data operators."""
+"""Column helpers shared by the training-data operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from periodwise.session import work_dir
-
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,24 +38,3 @@ def window_hashes(w: Column, size: int) -> Column:
             lambda i: F.xxhash64(*[F.get(w, i + F.lit(k)) for k in range(size)]),
         ),
     ).otherwise(F.array().cast("array<bigint>"))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a result to the shared work folder and read it back, so that a lost executor never repeats it."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left", pieces: int = 32) -> DataFrame:
-    """Join many rows to a table with one row per key when one key may hold a large share of the rows.
-
-    Rows of a key are dealt over ``pieces`` partitions by a hash of the whole row, and the small side is
-    repeated for each piece.  Null keys match each other.
-    """
-    left = rows.withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), F.lit(pieces)))
-    right = per_key.withColumnRenamed(key, "_key").withColumn(
-        "_piece_r", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(pieces - 1).cast("bigint")))
-    )
-    on = left[key].eqNullSafe(right["_key"]) & (left["_piece"] == right["_piece_r"])
-    return left.join(right, on, how).drop("_piece", "_piece_r", "_key")

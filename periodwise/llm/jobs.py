@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodwise.llm import chat, language, mixing, quality, secret_scan, token_shards, url_rules
+from periodwise.llm import chat, language, mixing, near_dups, quality, secret_scan, token_shards, url_rules
 from periodwise.sources.tables import read_table
 
 #: advertising-heavy domains are blocked but for the sections that editors vouch for
@@ -44,6 +44,11 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sizes(read_table(spark, folder, "documents"), MIX_WEIGHTS, MIX_SHARE)
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the class of near duplicates it belongs to."""
+    return near_dups.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
     return quality.judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -24,7 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodwise.llm.common import join_per_key, stored, whole_text, words
+from periodwise.llm.common import whole_text, words
+from periodwise.operators.graphs import join_per_key, stored
 from periodwise.session import ship_package
 
 MAX_COPIES = 2

@@ -24,7 +24,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodwise.llm.common import let, stored, whole_text, window_hashes, words
+from periodwise.llm.common import let, whole_text, window_hashes, words
+from periodwise.operators.graphs import stored
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
