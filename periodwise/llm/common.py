@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return
@@ -38,3 +40,28 @@ def window_hashes(w: Column, size: int) -> Column:
             lambda i: F.xxhash64(*[F.get(w, i + F.lit(k)) for k in range(size)]),
         ),
     ).otherwise(F.array().cast("array<bigint>"))
+
+
+def summed_over_tasks(rows: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray], pieces: int = 16) -> np.ndarray:
+    """The sum of one array per task, each of the same fixed length (a multiple of ``pieces``).
+
+    The arrays are added on the executors, piece by piece; only their sum reaches the driver.
+    """
+    kind = "piece int, numbers binary"
+
+    def batch_of(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        numbers = [values.astype(np.float64).tobytes() for values in parts.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array(numbers, pa.binary())], ["piece", "numbers"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield batch_of(dict(enumerate(np.split(part(batches), pieces))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                totals[row["piece"]] = totals.get(row["piece"], 0) + np.frombuffer(row["numbers"])
+        yield batch_of(totals)
+
+    found = rows.mapInArrow(split, kind).repartition(pieces, "piece").mapInArrow(add, kind).collect()
+    return np.concatenate([np.frombuffer(row.numbers) for row in sorted(found, key=lambda row: row.piece)] or [np.zeros(0)])

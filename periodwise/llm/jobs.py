@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodwise.llm import chat, language, mixing, near_dups, quality, secret_scan, token_shards, url_rules
+from periodwise.llm import chat, decontamination, language, main_text, mixing, near_dups, quality, secret_scan, token_shards, url_rules
 from periodwise.sources.tables import read_table
 
 #: advertising-heavy domains are blocked but for the sections that editors vouch for
@@ -49,6 +49,16 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_dups.near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat or paraphrase a benchmark item, with the item."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every crawled page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
     return quality.judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
