@@ -32,7 +32,8 @@ from periodwise.session import ship_package
 STEP = 8
 FEATURES = 1 << 14
 RANK = 64
-CANDIDATE = 0.5
+#: least cosine, and least number of common words, of a passage and a piece of an item to be looked at closely
+CANDIDATE, COMMON_WORDS = 0.6, 6
 COPIED, PARAPHRASED = 0.7, 0.5
 ANSWER_WORDS = 5
 ITEMS_AT_ONCE = 5_000
@@ -89,20 +90,19 @@ def latent_basis(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
     weighted = random * idf[:, None]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros((RANK, FEATURES))
+        total = np.zeros((FEATURES, RANK))
         for _, ids, starts, _ in _parts(batches):
             if len(starts):
                 step = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(ids)]))
-                seen = np.ascontiguousarray(_project(ids, starts, weighted).T)
-                feature = ids % FEATURES
-                for k in range(RANK):
-                    total[k] += np.bincount(feature, weights=seen[k][step], minlength=FEATURES)
+                order = np.argsort(ids % FEATURES, kind="stable")
+                feature, first = np.unique((ids % FEATURES)[order], return_index=True)
+                total[feature] += np.add.reduceat(_project(ids, starts, weighted)[step[order]], first, axis=0)
         return total.ravel()
 
     product = summed_over_tasks(texts, multiply)
     if not product.any():
         return np.zeros((FEATURES, RANK), np.float32)
-    product = product.reshape(RANK, FEATURES).T * idf[:, None]
+    product = product.reshape(FEATURES, RANK) * idf[:, None]
     values, vectors = np.linalg.eigh(random.T @ product)
     usable = values > values[-1] * 1e-9
     left, singular, _ = np.linalg.svd(product @ vectors[:, usable] / np.sqrt(values[usable]), full_matrices=False)
@@ -135,14 +135,28 @@ class Items:
         self.keys = [row.item_id for row in rows]
         self.words = [row.ids for row in rows]
         self.answers = [row.answer or row.ids[-ANSWER_WORDS:] for row in rows]
-        pieces, self.owner = [], []
+        pieces, owner, piece_words = [], [], []
         for k, words in enumerate(self.words):
-            for start in range(0, max(len(words) - 2 * STEP, 0) + STEP // 2, STEP // 2):
-                pieces.append(basis[np.array(words[start : start + 2 * STEP]) % FEATURES].sum(axis=0))
-                self.owner.append(k)
-        self.owner = np.array(self.owner)
+            for start in range(0, max(len(words) - STEP, 1), STEP):
+                piece = np.array(words[start : start + 2 * STEP])
+                pieces.append(basis[piece % FEATURES].sum(axis=0))
+                piece_words.append(np.pad(piece, (0, 2 * STEP - len(piece)), constant_values=-1))
+                owner.append(k)
+        self.owner, self.piece_words = np.array(owner), np.array(piece_words)
         self.pieces = _unit(np.array(pieces)).T
 
+    def candidates(self, passages: np.ndarray, words: np.ndarray) -> set[tuple[int, int]]:
+        """(passage, item) pairs that are close in the latent space and share words."""
+        passage, piece = np.nonzero(passages @ self.pieces > CANDIDATE)
+        found = set()
+        for some in range(0, len(passage), 1 << 16):
+            p, q = passage[some : some + (1 << 16)], piece[some : some + (1 << 16)]
+            wanted = self.piece_words[q]
+            common = (words[p][:, None, :] == wanted[:, :, None]).any(axis=2).sum(axis=1)
+            close = common >= np.minimum(COMMON_WORDS, (wanted >= 0).sum(axis=1) // 2 + 1)
+            found.update(zip(p[close].tolist(), self.owner[q[close]].tolist(), strict=True))
+        return found
+
     def check(self, item: int, text: np.ndarray, at: int) -> tuple[float, bool]:
         """The share of an item found in order around a passage, and whether its answer stands there."""
         words, answer = self.words[item], self.answers[item]
@@ -163,9 +177,11 @@ def _search(texts: DataFrame, items: Items) -> DataFrame:
             lengths = np.diff(part["ids"].offsets.to_numpy())
             first = np.cumsum(lengths) - lengths
             best: dict[tuple[int, int], tuple[float, bool]] = {}
+            padded = np.r_[ids, np.full(2 * STEP, -2, ids.dtype)]
             for low in range(0, len(passages), 4096):
-                passage, piece = np.nonzero(passages[low : low + 4096] @ items.pieces > CANDIDATE)
-                for p, item in set(zip((passage + low).tolist(), items.owner[piece].tolist(), strict=True)):
+                words = padded[starts[low : low + 4096, None] + np.arange(2 * STEP)]
+                for p, item in items.candidates(passages[low : low + 4096], words):
+                    p += low
                     r = int(row[p])
                     text = ids[first[r] : first[r] + lengths[r]]
                     found = items.check(item, text, int(starts[p] - first[r]))
