@@ -18,7 +18,9 @@ def variant_text(v: Column) -> Column:
     kind = F.schema_of_variant(v)
     as_text = v.cast("string")
     fractional = kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT")
-    needs_point = fractional & ~as_text.contains(".") & ~F.upper(as_text).contains("E")
+    # integers too long for a bigint are read as decimals, too: they keep their digits
+    long_integer = F.length(F.replace(as_text, F.lit("-"), F.lit(""))) >= 19
+    needs_point = fractional & ~long_integer & ~as_text.contains(".") & ~F.upper(as_text).contains("E")
     return (
         F.when(v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
         .when(needs_point, F.concat(as_text, F.lit(".0")))
@@ -31,19 +33,25 @@ def variant_int(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "int"))
 
 
+#: stands behind a body to show where it ended; no document holds it
+END_MARK = "\u241e end of body \u241e"
+
+
 def parse_object(body: Column) -> Column:
     """Variant of a body that is exactly one JSON object without repeated keys, else NULL.
 
-    ``try_parse_json`` rejects broken JSON and repeated keys but stops after the
-    first value, so text after the closing brace is checked separately.
+    ``try_parse_json`` rejects broken JSON and repeated keys but stops after the first value.  The body is
+    therefore read as the first of two array elements, so that any text after the object breaks the array.
     """
-    v = F.try_parse_json(body)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    ends_with_brace = F.regexp_replace(body, r"(?U)\s+$", "").endswith("}")
-    return F.when(is_object & ends_with_brace, v)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
+    first = F.try_variant_get(pair, "$[0]", "variant")
+    whole = F.schema_of_variant(first).startswith("OBJECT") & (F.try_variant_get(pair, "$[1]", "string") == END_MARK)
+    return F.when(whole, first)
 
 
 def object_parses_ignoring_repeats(body: Column) -> Column:
     """True when the text is one well-formed JSON object, even if some object repeats a key."""
     trimmed = F.regexp_replace(body, r"(?U)^\s+|\s+$", "")
-    return F.get_json_object(body, "$").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    parsed = F.from_json(body, "broken string", strict)
+    return parsed.isNotNull() & parsed["broken"].isNull() & trimmed.startswith("{") & trimmed.endswith("}")

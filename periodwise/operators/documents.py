@@ -45,8 +45,6 @@ FIXED_COLUMNS = ("ticker", "Fiscal Year", "Preliminary")
 # Declared text bounds of the statement tables: period label and metric value.
 LABEL_MAX_LEN = 10
 VALUE_MAX_LEN = 20
-# Upper bound on discovered metric names per table before the build refuses to go on.
-MAX_METRIC_COLUMNS = 5000
 
 
 def table_name(frequency: str, section: str) -> str:
@@ -236,11 +234,8 @@ def discover_keys(parsed: DataFrame, frequency: str, section: str, discover: str
         source.where((F.col("frequency") == frequency) & (F.col("section") == section))
         .select("metric")
         .distinct()
-        .limit(MAX_METRIC_COLUMNS + 1)
         .collect()
     )
-    if len(rows) > MAX_METRIC_COLUMNS:
-        raise ValueError(f"{table_name(frequency, section)}: more than {MAX_METRIC_COLUMNS} metric names")
     return sorted(r.metric for r in rows)
 
 

@@ -35,9 +35,7 @@ def discover_all_keys(parsed: DataFrame) -> dict[tuple[str, str], list[str]]:
     out: dict[tuple[str, str], list[str]] = {(f, s): [] for f in docs.FREQUENCIES for s in docs.SECTIONS}
     for r in rows:
         out[(r.frequency, r.section)].append(r.metric)
-    for k, names in out.items():
-        if len(names) > docs.MAX_METRIC_COLUMNS:
-            raise ValueError(f"{docs.table_name(*k)}: more than {docs.MAX_METRIC_COLUMNS} metric names")
+    for names in out.values():
         names.sort()
     return out
 

@@ -1,9 +1,9 @@
 """Session construction and the shared work folder.
 
 Jobs that write (statement tables, snapshots, stream checkpoints) write below the
-folder the cluster names in ``spark.checkpoint.dir``.  Only when that setting is
-absent -- a local session, a test -- is a fresh local folder created and
-registered as the checkpoint folder.
+folder the cluster names in ``spark.checkpoint.dir``.  Only a local session without that
+setting gets a fresh local folder; on a cluster its absence is an error, since
+executors could not read each other's files.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="periodwise-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -49,14 +49,14 @@ def doc_fetches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has task slots.
+    """Round-robin a scan that has fewer files than the cluster has task slots.
 
     CPU-heavy per-row work (JSON and HTML parsing) on a small file would
-    otherwise run in one or two tasks.  A large input already has at least as
-    many splits as slots and is returned unchanged, so no shuffle is added at
-    scale.  The check only plans the scan; it runs no job.
+    otherwise run in one or two tasks.  A large table has more files than the
+    cluster has slots and is returned unchanged, so no shuffle is added at
+    scale.  Only file names are looked at; no job runs.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if len(df.inputFiles()) < slots:
         return df.repartition(slots)
     return df
