@@ -63,11 +63,20 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             start = stop
 
 
-def _project(ids: np.ndarray, starts: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _step_words(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """[step, place]: the hashed words of each step, with ``FEATURES`` where a text ends inside it."""
+    ends = np.r_[starts[1:], len(ids)][:, None] if len(starts) else np.zeros((0, 1), int)
+    places = starts[:, None] + np.arange(STEP)
+    return np.where(places < ends, ids[np.minimum(places, max(len(ids) - 1, 0))] % FEATURES, FEATURES)
+
+
+def _project(words: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The sum of the basis rows of each step's words."""
-    if not len(starts):
-        return np.zeros((0, basis.shape[1]), np.float32)
-    return np.add.reduceat(basis[ids % FEATURES], starts, axis=0)
+    padded = np.vstack([basis, np.zeros((1, basis.shape[1]), np.float32)])
+    total = np.zeros((len(words), basis.shape[1]), np.float32)
+    for place in range(words.shape[1]):
+        total += padded[words[:, place]]
+    return total
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
@@ -93,10 +102,12 @@ def latent_basis(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
         total = np.zeros((FEATURES, RANK))
         for _, ids, starts, _ in _parts(batches):
             if len(starts):
-                step = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(ids)]))
-                order = np.argsort(ids % FEATURES, kind="stable")
-                feature, first = np.unique((ids % FEATURES)[order], return_index=True)
-                total[feature] += np.add.reduceat(_project(ids, starts, weighted)[step[order]], first, axis=0)
+                words = _step_words(ids, starts)
+                order = np.argsort(words.ravel().astype(np.uint16), kind="stable")
+                feature, first = np.unique(words.ravel()[order], return_index=True)
+                by_word = np.take(np.ascontiguousarray(_project(words, weighted).T), order // STEP, axis=1)
+                sums = np.add.reduceat(by_word, first, axis=1).T
+                total[feature[feature < FEATURES]] += sums[feature < FEATURES]
         return total.ravel()
 
     product = summed_over_tasks(texts, multiply)
@@ -142,18 +153,21 @@ class Items:
                 pieces.append(basis[piece % FEATURES].sum(axis=0))
                 piece_words.append(np.pad(piece, (0, 2 * STEP - len(piece)), constant_values=-1))
                 owner.append(k)
-        self.owner, self.piece_words = np.array(owner), np.array(piece_words)
+        self.owner, self.piece_words = np.array(owner), np.array(piece_words).T.copy()
         self.pieces = _unit(np.array(pieces)).T
 
     def candidates(self, passages: np.ndarray, words: np.ndarray) -> set[tuple[int, int]]:
         """(passage, item) pairs that are close in the latent space and share words."""
-        passage, piece = np.nonzero(passages @ self.pieces > CANDIDATE)
+        near = np.flatnonzero(passages @ self.pieces > CANDIDATE)
+        words = words.T.copy()
         found = set()
-        for some in range(0, len(passage), 1 << 16):
-            p, q = passage[some : some + (1 << 16)], piece[some : some + (1 << 16)]
-            wanted = self.piece_words[q]
-            common = (words[p][:, None, :] == wanted[:, :, None]).any(axis=2).sum(axis=1)
-            close = common >= np.minimum(COMMON_WORDS, (wanted >= 0).sum(axis=1) // 2 + 1)
+        for some in range(0, len(near), 1 << 14):
+            p, q = np.divmod(near[some : some + (1 << 14)], len(self.owner))
+            wanted = self.piece_words[:, q]
+            present = np.zeros(wanted.shape, bool)
+            for word in words[:, p]:
+                present |= wanted == word
+            close = present.sum(axis=0) >= np.minimum(COMMON_WORDS, (wanted >= 0).sum(axis=0) // 2 + 1)
             found.update(zip(p[close].tolist(), self.owner[q[close]].tolist(), strict=True))
         return found
 
@@ -161,6 +175,9 @@ class Items:
         """The share of an item found in order around a passage, and whether its answer stands there."""
         words, answer = self.words[item], self.answers[item]
         near = text[max(at - len(words), 0) : at + len(words) + 2 * STEP].tolist()
+        shared = sum(map(set(near).__contains__, words))
+        if shared < PARAPHRASED * len(words):  # no common subsequence is longer than that
+            return 0.0, False
         answered = any(near[i : i + len(answer)] == answer for i in range(len(near) - len(answer) + 1))
         return common_subsequence(words, near) / len(words), answered
 
@@ -171,7 +188,7 @@ def _search(texts: DataFrame, items: Items) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for part, ids, starts, row in _parts(batches):
-            steps = _project(ids, starts, items.basis)
+            steps = _project(_step_words(ids, starts), items.basis)
             follows = np.r_[row[1:] == row[:-1], False] if len(row) else np.zeros(0, bool)
             passages = _unit(steps + np.where(follows[:, None], np.roll(steps, -1, axis=0), 0))
             lengths = np.diff(part["ids"].offsets.to_numpy())
