@@ -482,3 +482,52 @@ def statement_changes(base):
             elif a[key] != b[key]:
                 out.append((t, *key, "changed", a[key], b[key]))
     return out
+
+
+def availability_scan(base):
+    return [
+        (r["ticker"], r["period_label"], r["shares_outstanding_eop"], naive(r["load_date"]), month_label(r["period_label"]))
+        for r in rows(base, "period_availability")
+    ]
+
+
+def parse_year_month_labels(base):
+    labels = {fy for _, _, _, fy, _, _ in explode_periods(base) if fy is not None}
+    return [(label, year_month(label)) for label in labels]
+
+
+def api_request_urls(base):
+    return [(r[0], "https://api.example.net/v1/statements/" + r[0]) for r in stale_detail(base)]
+
+
+def quota_capped_worklist(base, month="2027-01"):
+    used = sum(naive(r["requested_at"]).strftime("%Y-%m") == month for r in rows(base, "doc_fetches"))
+    first = sorted(stale_detail(base), key=lambda r: (r[3] != "never_loaded", r[2] or dt.date.min, r[0].encode()))
+    return [(r[0], r[3], rank) for rank, r in enumerate(first[: max(0, 2000 - used)], 1)]
+
+
+def stale_by_sector(base):
+    stale = {r[0] for r in stale_detail(base)}
+    members = defaultdict(set)
+    for r in rows(base, "ticker_list"):
+        if r["ticker"] is not None and r["ticker"].strip():
+            members[r["sector"]].add(r["ticker"].strip())
+    return [(s, len(t), len(t & stale), len(t & stale) / len(t)) for s, t in members.items()]
+
+
+def preliminary_finalized(base):
+    store = {r["object_key"]: r["body"] for r in rows(base, "doc_store")}
+    out = []
+    for k, body, _, source, _ in document_upsert(base):
+        if source != "fetched" or k not in store:
+            continue
+        old, new = parse_doc(store[k])[0], parse_doc(body)[0]
+        if old is None or new is None:
+            continue
+        for f in FREQS:
+            flags = []
+            for d in (old, new):
+                labels = Counter(fy for _, fy, _ in periods(d, f))
+                flags.append({fy: p for _, fy, p in periods(d, f) if fy is not None and labels[fy] == 1})
+            out += [(doc_ticker(k), f, fy) for fy, p in flags[0].items() if p == 1 and flags[1].get(fy) == 0]
+    return out

@@ -33,6 +33,12 @@ CASES = {
     "orphan_documents": (jobs.orphan_documents, bf.orphan_documents),
     "retry_failed_fetches": (jobs.retry_failed_fetches, bf.retry_failed_fetches),
     "statement_changes": (jobs.statement_changes, bf.statement_changes),
+    "availability_scan": (jobs.availability_scan, bf.availability_scan),
+    "parse_year_month_labels": (jobs.parse_year_month_labels, bf.parse_year_month_labels),
+    "api_request_urls": (jobs.api_request_urls, bf.api_request_urls),
+    "quota_capped_worklist": (jobs.quota_capped_worklist, bf.quota_capped_worklist),
+    "stale_by_sector": (jobs.stale_by_sector, bf.stale_by_sector),
+    "preliminary_finalized": (jobs.preliminary_finalized, bf.preliminary_finalized),
 }
 
 
@@ -51,10 +57,11 @@ def test_matches_bruteforce(spark, data_dir, name):
         assert_same_rows(job(spark, base), ref(base))
 
 
-@pytest.mark.parametrize("frequency,section", [("quarterly", "income_statement"), ("annuals", "valuation_ratios")])
+@pytest.mark.parametrize("section", bf.SECTIONS)
+@pytest.mark.parametrize("frequency", bf.FREQS)
 def test_wide_table_matches_bruteforce(spark, data_dir, frequency, section):
     for base in datasets(data_dir):
-        df = jobs.statement_table(spark, base, frequency, section)
+        df = getattr(jobs, f"{frequency}_{section}")(spark, base)
         names, expected = bf.flatten_section(base, frequency, section)
         assert df.columns == ["ticker", "Fiscal Year", "Preliminary", *names]
         assert_same_rows(df, expected)
