@@ -4,8 +4,8 @@ Each job reads a streaming DataFrame (any Structured Streaming source; a
 folder of Parquet files in the tests) and keeps a versioned snapshot store up
 to date with ``foreachBatch``:
 
-* the store version written for micro-batch ``b`` is ``b + 1`` (version 0 is
-  the starting state), and a version that is already committed is not
+* a checkpoint's micro-batches write successive store versions, from the first
+  one that was free when it began, and a version that is already committed is not
   rewritten, so a batch replayed after a restart applies nothing twice;
 * a version becomes visible only when committed, so readers never see a
   half-applied batch;
@@ -25,17 +25,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from periodwise.functions.periods import month_label_to_date, utc_date
 from periodwise.operators import upsert as up
-from periodwise.sources.snapshots import SnapshotStore
+from periodwise.sources.snapshots import SnapshotStore, path_exists
 
 # Event-time lateness accepted before a day's counts are final (outcomes are logged up to 5 days late).
 DEFAULT_LATENESS = "7 days"
 
 
-def _versioned_apply(spark: SparkSession, store_root: str, merge):
+def _first_version(spark: SparkSession, store: SnapshotStore, checkpoint: str) -> int:
+    """The store version of a checkpoint's first batch, kept with the checkpoint.
+
+    Batch ids restart with every new checkpoint; its versions follow those the store already holds.
+    """
+    path = f"{checkpoint.rstrip('/')}/first-version"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.range(1).select(F.lit((store.current_version() or 0) + 1).alias("version")).write.mode("append").parquet(path)
+    return spark.read.parquet(path).agg(F.max("version")).first()[0]
+
+
+def _versioned_apply(spark: SparkSession, store_root: str, checkpoint: str, merge):
     store = SnapshotStore(spark, store_root)
+    first = _first_version(spark, store, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
+        version = first + batch_id
         if store.is_committed(version):
             return
         previous = store.read()
@@ -65,7 +77,7 @@ def latest_available_stream(
         both = previous.select("ticker", "latest").unionByName(batch)
         return both.groupBy("ticker").agg(F.max("latest").alias("latest"))
 
-    return _start(agg, "update", _versioned_apply(spark, store_root, merge), checkpoint, available_now)
+    return _start(agg, "update", _versioned_apply(spark, store_root, checkpoint, merge), checkpoint, available_now)
 
 
 def fetch_outcome(status: F.Column, body: F.Column, error: F.Column) -> F.Column:
@@ -104,7 +116,7 @@ def daily_fetch_counts_stream(
         kept = previous.join(batch.select("day", "outcome"), ["day", "outcome"], "left_anti")
         return kept.unionByName(batch)
 
-    return _start(agg, "update", _versioned_apply(spark, store_root, merge), checkpoint, available_now)
+    return _start(agg, "update", _versioned_apply(spark, store_root, checkpoint, merge), checkpoint, available_now)
 
 
 def document_upsert_stream(
@@ -123,7 +135,7 @@ def document_upsert_stream(
     def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
         return up.document_upsert(previous, batch).select(*up.STORE_COLUMNS)
 
-    return _start(fetches, "append", _versioned_apply(spark, store_root, merge), checkpoint, available_now)
+    return _start(fetches, "append", _versioned_apply(spark, store_root, checkpoint, merge), checkpoint, available_now)
 
 
 def read_current(spark: SparkSession, store_root: str) -> DataFrame | None:
