@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from periodwise.functions.names import object_key
 from periodwise.functions.periods import utc_month
+from periodwise.operators.graphs import join_per_key
 
 MONTHLY_QUOTA = 2000
 
@@ -59,18 +60,19 @@ def retry_failed_fetches(fetches: DataFrame, stale: DataFrame) -> DataFrame:
     """Worklisted tickers whose last request failed, with the failures since their last success.
 
     Step 1 reduces each ticker to its last request and last success (partial
-    aggregation).  Step 2 counts the requests after the last success; it joins
-    the log to one row per failing ticker, which AQE broadcasts when small and
-    splits when one ticker is hot.
+    aggregation).  Step 2 counts the requests after the last success.  Both join
+    the log to one row per ticker; a ticker's requests are dealt over several
+    partitions, and bodies are reduced to a flag first.
     """
-    ok = F.coalesce(is_success(), F.lit(False))
-    rel = fetches.join(stale.select("ticker").distinct(), "ticker", "left_semi")
+    ok = F.col("ok")
+    log = fetches.select("ticker", "requested_at", "request_id", "http_status", "error", F.coalesce(is_success(), F.lit(False)).alias("ok"))
+    rel = join_per_key(log, stale.select("ticker").distinct(), "ticker", "inner")
     per = rel.groupBy("ticker").agg(
         F.max_by(F.struct(F.col("http_status").alias("s"), F.col("error").alias("e"), ok.alias("ok")), _order()).alias("last"),
         F.max(F.when(ok, _order())).alias("last_success"),
     ).where(~F.col("last.ok"))
     counted = (
-        rel.join(per.select("ticker", "last_success"), "ticker")
+        join_per_key(rel, per.select("ticker", "last_success"), "ticker", "inner")
         .where(F.col("last_success").isNull() | (_order() > F.col("last_success")))
         .groupBy("ticker")
         .agg(F.count(F.lit(1)).alias("failures_in_row"))
