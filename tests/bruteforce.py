@@ -531,3 +531,26 @@ def preliminary_finalized(base):
                 flags.append({fy: p for _, fy, p in periods(d, f) if fy is not None and labels[fy] == 1})
             out += [(doc_ticker(k), f, fy) for fy, p in flags[0].items() if p == 1 and flags[1].get(fy) == 0]
     return out
+
+
+def ticker_alias_groups(base):
+    docs = [(doc_ticker(r["object_key"]), parse_doc(r["body"])[0]) for r in rows(base, "doc_store")]
+    docs = [(t.strip(), d) for t, d in docs if t is not None and t.strip()]
+    listed = [r["ticker"] for name in ("ticker_list", "period_availability", "doc_fetches") for r in rows(base, name)]
+    group = {t: t for t in [*(t.strip() for t in listed if t is not None and t.strip()), *(t for t, _ in docs)]}
+    first_spelling = {}
+    pairs = [(t, first_spelling.setdefault(t.upper(), t)) for t in group]
+    for t, d in docs:
+        company = d.get("company") if d else None
+        symbol = company.get("symbol") if isinstance(company, dict) else None
+        if isinstance(symbol, str) and symbol.strip() in group:
+            pairs.append((t, symbol.strip()))
+    changed = True
+    while changed:
+        changed = False
+        for a, b in pairs:
+            if group[a] != group[b]:
+                group[a] = group[b] = min(group[a], group[b])
+                changed = True
+    sizes = Counter(group.values())
+    return [(t, g, sizes[g]) for t, g in group.items()]

@@ -34,6 +34,7 @@ CASES = {
     "retry_failed_fetches": (jobs.retry_failed_fetches, bf.retry_failed_fetches),
     "statement_changes": (jobs.statement_changes, bf.statement_changes),
     "availability_scan": (jobs.availability_scan, bf.availability_scan),
+    "ticker_alias_groups": (jobs.ticker_alias_groups, bf.ticker_alias_groups),
     "parse_year_month_labels": (jobs.parse_year_month_labels, bf.parse_year_month_labels),
     "api_request_urls": (jobs.api_request_urls, bf.api_request_urls),
     "quota_capped_worklist": (jobs.quota_capped_worklist, bf.quota_capped_worklist),
