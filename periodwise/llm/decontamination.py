@@ -33,7 +33,7 @@ STEP = 8
 FEATURES = 1 << 14
 RANK = 64
 #: least cosine, and least number of common words, of a passage and a piece of an item to be looked at closely
-CANDIDATE, COMMON_WORDS = 0.6, 6
+CANDIDATE, COMMON_WORDS = 0.4, 6
 COPIED, PARAPHRASED = 0.7, 0.5
 ANSWER_WORDS = 5
 ITEMS_AT_ONCE = 5_000
@@ -148,7 +148,7 @@ class Items:
         self.answers = [row.answer or row.ids[-ANSWER_WORDS:] for row in rows]
         pieces, owner, piece_words = [], [], []
         for k, words in enumerate(self.words):
-            for start in range(0, max(len(words) - STEP, 1), STEP):
+            for start in range(0, max(len(words) - STEP, 1), STEP // 2):
                 piece = np.array(words[start : start + 2 * STEP])
                 pieces.append(basis[piece % FEATURES].sum(axis=0))
                 piece_words.append(np.pad(piece, (0, 2 * STEP - len(piece)), constant_values=-1))
