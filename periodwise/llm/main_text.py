@@ -26,12 +26,16 @@ from periodwise.session import ship_package
 SAMPLE_PAGES = 50
 PAGES_AT_ONCE = 64
 
-#: elements whose text is never shown as such
-HIDDEN = "script|style|noscript|template|textarea|iframe|svg|math|object"
+#: elements whose text is never shown as such; those of the second kind may close themselves
+HIDDEN = "script|style|noscript|template|textarea|iframe|object"
+HIDDEN_XML = "svg|annotation-xml|annotation"
 #: elements that stand within a line of text
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr "
+    # formulas
+    "maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 #: elements that never hold text
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
@@ -39,7 +43,7 @@ EMPTY = frozenset("area base col embed hr input link meta param source track".sp
 ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:{HIDDEN_XML})\b[^>]*/>|<(?P<hidden>{HIDDEN}|{HIDDEN_XML})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?/][^>]*>""",
     re.S | re.I,
 )
@@ -71,7 +75,7 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if tag in INLINE:
             in_link = not token["close"] if tag == "a" else in_link
-            if tag == "br":
+            if tag in ("br", "mtd"):
                 text.append(" ")
             continue
         end_block()
