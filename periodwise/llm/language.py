@@ -29,8 +29,10 @@ from periodwise.session import ship_package
 SAMPLE_DOCS = 64
 SAMPLE_CHARS = 60_000
 LINE = 256
-#: characters told apart; rarer ones share one symbol that no sample contains
-ALPHABET = 64
+#: symbols: one for each of the LETTERS most frequent characters, DIGITS that spell the other characters of the samples,
+#: and a last one for characters that no sample contains
+ALPHABET, DIGITS = 64, 16
+LETTERS = ALPHABET - DIGITS - 1
 BATCH_LINES = 1 << 13
 UNKNOWN = "und"
 
@@ -85,9 +87,17 @@ def count_phrases(table: np.ndarray, lines: np.ndarray) -> np.ndarray:
     return phrases
 
 
-def _symbols(text: str, codes: np.ndarray) -> np.ndarray:
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    return codes[np.minimum(points, len(codes) - 1)]
+def _symbols(text: str, ranks: np.ndarray) -> np.ndarray:
+    """The symbols of a text, given the rank by frequency of every character in the samples, and -1 for others."""
+    rank = ranks[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+    symbols = np.where(rank < 0, ALPHABET - 1, rank).astype(np.int8)
+    spelled = rank >= LETTERS
+    if not spelled.any():
+        return symbols
+    width = next(n for n in range(1, 7) if DIGITS**n > ranks.max() - LETTERS)
+    digits = LETTERS + (rank[:, None] - LETTERS) // DIGITS ** np.arange(width) % DIGITS
+    digits[~spelled, 0] = symbols[~spelled]
+    return digits[spelled[:, None] | (np.arange(width) == 0)].astype(np.int8)
 
 
 class Model:
@@ -95,17 +105,16 @@ class Model:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        common = Counter("".join(samples.values())).most_common(ALPHABET - 1)
-        self.codes = np.full(0x10000, ALPHABET - 1, np.int8)
-        for code, (char, _) in enumerate((c, n) for c, n in common if ord(c) < 0xFFFF):
-            self.codes[ord(char)] = code
-        self.tables = [suffix_automaton(_symbols(samples[name], self.codes)) for name in self.languages]
+        self.ranks = np.full(0x110000, -1, np.int32)
+        for rank, (char, _) in enumerate(Counter("".join(samples.values())).most_common()):
+            self.ranks[ord(char)] = rank
+        self.tables = [suffix_automaton(_symbols(samples[name], self.ranks)) for name in self.languages]
         for table in self.tables:
             table[:, ALPHABET - 1] = 0
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """[text, language] phrase counts."""
-        symbols = [_symbols(text, self.codes) for text in texts]
+        symbols = [_symbols(text, self.ranks) for text in texts]
         rows = np.array([-(-len(s) // LINE) for s in symbols])
         owner = np.repeat(np.arange(len(texts)), rows)
         padded = [np.pad(s, (0, n * LINE - len(s)), constant_values=-1) for s, n in zip(symbols, rows, strict=True)]
