@@ -9,7 +9,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodwise.llm import chat, decontamination, language, main_text, mixing, near_dups, quality, secret_scan, token_shards, url_rules
+from periodwise.llm import (
+    chat,
+    decontamination,
+    fill_in_middle,
+    language,
+    main_text,
+    mixing,
+    near_dups,
+    quality,
+    secret_scan,
+    token_shards,
+    toxicity,
+    url_rules,
+    vector_codes,
+)
 from periodwise.sources.tables import read_table
 
 #: advertising-heavy domains are blocked but for the sections that editors vouch for
@@ -77,3 +91,18 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned without the held-out quarter."""
     return language.identify_held_out(read_table(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely readers would mark each document as toxic, learned without the held-out third."""
+    return toxicity.score_held_out(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with checksums of the output and the restored text."""
+    return fill_in_middle.checked_outputs(read_table(spark, folder, "documents"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as a code of 16 bytes, with the error it makes."""
+    return vector_codes.code_vectors(read_table(spark, folder, "embeddings"))
