@@ -123,6 +123,17 @@ def append_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     return history.select(*cols).unionByName(snapshot.select(*cols))
 
 
+def compact_history(availability: DataFrame) -> DataFrame:
+    """The first and the last scrape of each (ticker, label, value); those in between show nothing that these do not.
+
+    First and last sightings, newest rows and newest periods stay what they are, so the worklist does too.
+    """
+    kept = availability.groupBy("ticker", "period_label", "shares_outstanding_eop").agg(
+        F.array_distinct(F.array(F.min("load_date"), F.max("load_date"))).alias("times")
+    )
+    return kept.select("ticker", "period_label", "shares_outstanding_eop", F.explode("times").alias("load_date"))
+
+
 # DuckDB SQL stating the same results, over the table ``period_availability``, used to check the jobs above.
 # A month label parses when, trimmed and upper-cased, it is a known three-letter month plus two digits.
 _MONTH_SQL = """
@@ -148,3 +159,8 @@ FROM (SELECT ticker, period_label, shares_outstanding_eop, load_date, count(*) A
       FROM period_availability GROUP BY ALL)
 GROUP BY ticker HAVING sum(n) > count(*)
 """
+
+COMPACT_HISTORY_SQL = """
+SELECT ticker, period_label, shares_outstanding_eop, unnest(list_distinct([min(load_date), max(load_date)])) AS load_date
+FROM period_availability GROUP BY ticker, period_label, shares_outstanding_eop
+"""

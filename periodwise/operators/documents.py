@@ -20,7 +20,7 @@ once, and every metric is a positional lookup in the same row -- one
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -322,9 +322,10 @@ def flatten_section(
     )
 
 
-def bounded_text_violations(parsed: DataFrame) -> DataFrame:
+def _violations(cells: DataFrame, periods: DataFrame, *keep: str) -> DataFrame:
     """Labels over 10 and values over 20 code points, which the tables' declared bounds forbid."""
-    values = statement_cells(parsed).where(F.length("value") > VALUE_MAX_LEN).select(
+    values = cells.where(F.length("value") > VALUE_MAX_LEN).select(
+        *keep,
         F.lit("value").alias("kind"),
         "ticker",
         "frequency",
@@ -334,7 +335,8 @@ def bounded_text_violations(parsed: DataFrame) -> DataFrame:
         F.col("value").alias("text"),
         F.length("value").alias("length"),
     )
-    labels = explode_periods(parsed).where(F.length("fiscal_year") > LABEL_MAX_LEN).select(
+    labels = periods.where(F.length("fiscal_year") > LABEL_MAX_LEN).select(
+        *keep,
         F.lit("label").alias("kind"),
         "ticker",
         "frequency",
@@ -347,6 +349,10 @@ def bounded_text_violations(parsed: DataFrame) -> DataFrame:
     return values.unionByName(labels)
 
 
+def bounded_text_violations(parsed: DataFrame) -> DataFrame:
+    return _violations(statement_cells(parsed), explode_periods(parsed))
+
+
 # --------------------------------------------------------------------------- per-document reports
 
 
@@ -405,10 +411,8 @@ def document_profile(doc_store: DataFrame) -> DataFrame:
     )
 
 
-def document_rejects(doc_store: DataFrame) -> DataFrame:
-    """Documents that give no statement row, each with the first reason that applies."""
-    parsed = spread(doc_store).select("object_key", "body", parse_object(F.col("body")).alias("doc"))
-    doc = F.col("doc")
+def _reject_reason(doc: Column) -> Column:
+    """Why the document of columns ``object_key`` and ``body`` gives no statement row; NULL if it gives some."""
     blocks = F.array(*[_block(doc, f, maps=None) for f in FREQUENCIES])
     gives_rows = F.coalesce(F.exists(blocks, lambda b: b["n"] > 0), F.lit(False))
     # a key holding JSON null is still present: the lookup then gives a variant null, not SQL NULL
@@ -416,7 +420,7 @@ def document_rejects(doc_store: DataFrame) -> DataFrame:
     has_financials = F.try_variant_get(doc, "$.financials", "variant").isNotNull()
     key_ok = is_document_key(F.col("object_key"))
     blank = F.regexp_replace(F.col("body"), r"(?U)\s", "") == ""
-    reason = (
+    return (
         F.when(~key_ok, "bad_key")
         .when(F.col("body").isNull() | blank, "empty")
         .when(doc.isNull() & ~object_parses_ignoring_repeats(F.col("body")), "unparsable")
@@ -425,5 +429,93 @@ def document_rejects(doc_store: DataFrame) -> DataFrame:
         .when(has_error & ~has_financials, "error_document")
         .otherwise("no_periods")
     )
+
+
+def document_rejects(doc_store: DataFrame) -> DataFrame:
+    """Documents that give no statement row, each with the first reason that applies."""
+    parsed = spread(doc_store).select("object_key", "body", parse_object(F.col("body")).alias("doc"))
+    reason = _reject_reason(F.col("doc"))
     # zero or one output row per document, emitted by a generator so the parse is not repeated in a filter
     return parsed.select("object_key", F.explode(F.array_compact(F.array(reason))).alias("reason"))
+
+
+# --------------------------------------------------------------------------- documents as stored blocks
+
+
+def document_blocks(doc_store: DataFrame) -> DataFrame:
+    """Everything the statement tables need of each document, from one parse: two rows a document, one a frequency.
+
+    Columns: object_key, ticker, reason (why the document gives no rows, else NULL), frequency, the period axis as
+    ``fiscal_year`` and ``preliminary`` arrays of equal length, and for each section a map from metric name to its values
+    as text (NULL for a metric that is no array).  Rejected documents keep their rows, so that nothing is parsed again to
+    list them; bad keys and invalid bodies have empty arrays and NULL maps.
+    """
+    parsed = spread(doc_store).select("object_key", "body", parse_object(F.col("body")).alias("doc"))
+    doc = F.when(is_document_key(F.col("object_key")), F.col("doc"))
+    blocks = F.explode(F.array(*[_block(doc, f, "arrays") for f in FREQUENCIES]))
+    rows = parsed.select("object_key", _reject_reason(F.col("doc")).alias("reason"), blocks.alias("b"))
+
+    def texts(values: Column) -> Column:
+        return F.transform_values(values, lambda _, v: F.transform(F.slice(v, 1, F.coalesce("b.n", F.lit(0))), variant_text))
+
+    def axis(values: Column, convert: Callable[[Column], Column]) -> Column:
+        return F.transform(F.slice(F.coalesce(values, F.array().cast("array<variant>")), 1, F.coalesce("b.n", F.lit(0))), convert)
+
+    return rows.select(
+        "object_key",
+        ticker_from_key(F.col("object_key")).alias("ticker"),
+        "reason",
+        "b.frequency",
+        axis(F.col("b.labels"), variant_text).alias("fiscal_year"),
+        axis(F.col("b.flags"), variant_int).alias("preliminary"),
+        *[texts(F.col("b.sections")[i]["arrays"]).alias(section) for i, section in enumerate(SECTIONS)],
+    )
+
+
+def block_metrics(blocks: DataFrame, *keep: str) -> DataFrame:
+    """frequency, section, metric and ``keep`` for every metric that a document holds."""
+    names = F.array(*[F.struct(F.lit(s).alias("section"), F.map_keys(s).alias("metrics")) for s in SECTIONS])
+    per_section = blocks.select(*keep, "frequency", F.explode(names).alias("s"))
+    return per_section.select(*keep, "frequency", "s.section", F.explode("s.metrics").alias("metric"))
+
+
+def section_table(blocks: DataFrame, frequency: str, section: str, metrics: Sequence[str], *keep: str) -> DataFrame:
+    """One wide statement table from stored blocks; only that section's column is read."""
+    periods = blocks.where(F.col("frequency") == frequency).select(
+        *keep, "ticker", "preliminary", section, F.posexplode("fiscal_year").alias("position", "label")
+    )
+    return periods.select(
+        *keep,
+        "ticker",
+        F.col("label").alias("Fiscal Year"),
+        F.get("preliminary", F.col("position")).alias("Preliminary"),
+        *[F.get(F.try_element_at(section, F.lit(metric)), F.col("position")).alias(metric) for metric in metrics],
+    )
+
+
+def block_cells(blocks: DataFrame, *keep: str) -> DataFrame:
+    """Long form of the statement tables from stored blocks, as ``statement_cells`` gives it, with ``keep`` in front."""
+    sections = F.array(*[F.struct(F.lit(s).alias("section"), F.col(s).alias("metrics")) for s in SECTIONS])
+    per_metric = (
+        blocks.where(F.size("fiscal_year") > 0)
+        .select(*keep, "ticker", "frequency", "fiscal_year", "preliminary", F.explode(sections).alias("s"))
+        .select(*keep, "ticker", "frequency", "fiscal_year", "preliminary", "s.section", F.explode("s.metrics").alias("metric", "values"))
+    )
+    cells = per_metric.select("*", F.posexplode("fiscal_year").alias("position", "label"))
+    return cells.select(
+        *keep,
+        "ticker",
+        "frequency",
+        "section",
+        "position",
+        F.col("label").alias("fiscal_year"),
+        F.get("preliminary", F.col("position")).alias("preliminary"),
+        "metric",
+        F.get("values", F.col("position")).alias("value"),
+    )
+
+
+def block_violations(blocks: DataFrame, *keep: str) -> DataFrame:
+    """``bounded_text_violations`` from stored blocks, with ``keep`` in front."""
+    periods = blocks.select(*keep, "ticker", "frequency", F.posexplode("fiscal_year").alias("position", "fiscal_year"))
+    return _violations(block_cells(blocks, *keep), periods, *keep)

@@ -1,17 +1,24 @@
-"""Fetching pages and documents for a table of requests, with retries.
+"""Fetching pages and documents for a table of requests.
 
 The caller supplies the transport: a picklable callable taking the request row
-(a dict with at least ``url``) and returning ``(http_status, body, error)``;
-an exception counts as a failure with its text as the error.  A request is
-retried while it fails, up to ``attempts`` times, pausing ``retry_delay``
-seconds after a failure and ``pause`` seconds after a success.  A request that
-never succeeds is logged with its error and does not stop the job.
+(a dict with at least ``url``, and ``attempt``, counted from 1) and returning
+``(http_status, body, error)``; an exception counts as a failure with its text
+as the error.  A request is retried while it fails, up to ``attempts`` times,
+pausing ``retry_delay`` seconds after a failure and ``pause`` seconds after a
+success.  A request that never succeeds is logged like any other and does not
+stop the job.
 
 Spark runs the requests in ``concurrency`` tasks (``mapInPandas``), so the
-request rate is bounded by ``concurrency / pause``.  Paid calls must not be
-issued twice: the caller writes the returned log before using it (see
-``periodwise.plans.refresh``), and sessions built by ``periodwise.get_spark``
-turn speculative execution off.
+request rate is bounded by ``concurrency / pause``.
+
+Paid requests go through a ``RequestJournal``, which makes each of them at most
+once, whatever is stopped or lost on the way:
+
+* requests are dealt into batches; a batch is stored as intended before its first
+  call, and its answers are stored before anything uses them;
+* a run that finds a batch intended but not answered does not repeat it: its calls
+  may have been made, so they are logged as failures;
+* a task that Spark starts again makes no calls either, for the same reason.
 """
 
 from __future__ import annotations
@@ -21,14 +28,18 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from periodwise.session import ship_package
+from periodwise.sources.snapshots import finished, written_once
 
 Transport = Callable[[dict], tuple]
 
-LOG_COLUMNS = "http_status int, body string, error string, attempts int, requested_at timestamp"
+LOG_COLUMNS = "http_status int, body string, error string, attempts int"
+IN_DOUBT = "not repeated: the call may have been made before a stop"
 
 
 def is_ok(status, body, error) -> bool:
@@ -37,62 +48,49 @@ def is_ok(status, body, error) -> bool:
 
 @dataclass(frozen=True)
 class CachedResponseTransport:
-    """Answers each request from response columns already on the request row.
+    """Answers attempt k of a request with the k-th stored response on its row (http_status, body, error).
 
-    Used to replay stored responses (a page cache, a logged API answer)
-    through the same retry job that serves live requests.
+    Used to replay stored responses (a page cache, logged API answers)
+    through the same jobs that serve live requests.
     """
 
-    status_col: str = "cached_status"
-    body_col: str = "cached_body"
-    error_col: str = "cached_error"
+    answers_col: str = "cached_answers"
 
     def __call__(self, request: dict) -> tuple:
-        status = request.get(self.status_col)
-        if status is None and request.get(self.body_col) is None and request.get(self.error_col) is None:
+        answers = request.get(self.answers_col)
+        if answers is None or len(answers) < request["attempt"]:
             return None, None, "no stored response"
-        return status, request.get(self.body_col), request.get(self.error_col)
-
-
-@dataclass(frozen=True)
-class OfflineTransport:
-    """A transport for runs without network access: every request fails with a clear error."""
-
-    reason: str = "offline: no transport configured"
+        answer = answers[request["attempt"] - 1]
+        return answer["http_status"], answer["body"], answer["error"]
+
+
+def _fetch_partition(transport: Transport, attempts: int, retry_delay: float, pause: float, keep: list[str], paid: bool):
+    def fetched(request: dict) -> dict:
+        status = body = error = None
+        n = 0
+        while n < attempts:
+            n += 1
+            try:
+                status, body, error = transport({**request, "attempt": n})
+                status = None if status is None else int(status)
+            except Exception as exc:
+                status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+            if is_ok(status, body, error):
+                time.sleep(pause)
+                break
+            if n < attempts:
+                time.sleep(retry_delay)
+        return {"http_status": status, "body": body, "error": error, "attempts": n}
 
-    def __call__(self, request: dict) -> tuple:
-        return None, None, self.reason
-
-
-def _fetch_partition(transport: Transport, attempts: int, retry_delay: float, pause: float, keep: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        repeated = paid and TaskContext.get().attemptNumber() > 0
         for pdf in batches:
             out = []
             for req in pdf.to_dict("records"):
-                req = {k: (None if (isinstance(v, float) and pd.isna(v)) else v) for k, v in req.items()}
-                status = body = error = None
-                started = pd.Timestamp.now(tz="UTC")
-                n = 0
-                while n < attempts:
-                    n += 1
-                    started = pd.Timestamp.now(tz="UTC")
-                    try:
-                        status, body, error = transport(req)
-                        status = None if status is None else int(status)
-                    except Exception as exc:
-                        status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                    if is_ok(status, body, error):
-                        if pause:
-                            time.sleep(pause)
-                        break
-                    if error is None:
-                        error = f"HTTP {status}"
-                    if n < attempts and retry_delay:
-                        time.sleep(retry_delay)
-                row = {k: req.get(k) for k in keep}
-                row.update(http_status=status, body=body, error=error, attempts=n, requested_at=started)
-                out.append(row)
-            frame = pd.DataFrame(out, columns=keep + ["http_status", "body", "error", "attempts", "requested_at"])
+                req = {k: (None if (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v) for k, v in req.items()}
+                answer = {"error": IN_DOUBT, "attempts": 0} if repeated else fetched(req)
+                out.append({**{k: req.get(k) for k in keep}, **answer})
+            frame = pd.DataFrame(out, columns=keep + ["http_status", "body", "error", "attempts"])
             frame["http_status"] = frame["http_status"].astype("Int32")
             frame["attempts"] = frame["attempts"].astype("int32")
             yield frame
@@ -107,24 +105,65 @@ def fetch_with_retry(
     retry_delay: float = 60.0,
     pause: float = 2.0,
     concurrency: int | None = None,
-    keep: list[str] | None = None,
+    paid: bool = False,
 ) -> DataFrame:
-    """Run every request through the transport; one log row per request.
+    """Run every request through the transport; one row per request: its columns, but for ``cached_`` ones, and the last answer.
 
-    ``keep`` names the request columns copied into the log (default: all
-    request columns that do not start with ``cached_``).
+    The result is lazy: write it before using it, or every use repeats the requests.
     """
     ship_package(requests.sparkSession)
-    if keep is None:
-        keep = [c for c in requests.columns if not c.startswith("cached_")]
-    schema_fields = [f for f in requests.schema.fields if f.name in keep]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields)
-    out_schema = f"{ddl}, {LOG_COLUMNS}" if ddl else LOG_COLUMNS
+    keep = [f for f in requests.schema.fields if not f.name.startswith("cached_")]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keep)
     src = requests.repartition(concurrency) if concurrency else requests
-    return src.mapInPandas(_fetch_partition(transport, attempts, retry_delay, pause, keep), out_schema)
-
-
-def fetch_documents(requests: DataFrame, transport: Transport, concurrency: int | None = None) -> DataFrame:
-    """The vendor API job: one attempt per request, no pause (the quota, not the rate, is the limit)."""
-    log = fetch_with_retry(requests, transport, attempts=1, retry_delay=0.0, pause=0.0, concurrency=concurrency)
-    return log.withColumn("request_id", F.xxhash64("ticker", "url", "requested_at"))
+    return src.mapInPandas(
+        _fetch_partition(transport, attempts, retry_delay, pause, [f.name for f in keep], paid), f"{ddl}, {LOG_COLUMNS}"
+    )
+
+
+class RequestJournal:
+    """Paid requests below one folder, each made at most once, and their answers."""
+
+    def __init__(self, spark: SparkSession, root: str, batch_size: int = 100, concurrency: int = 8) -> None:
+        """``batch_size`` bounds the answers that a stop can lose."""
+        if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
+            raise ValueError("turn spark.speculation off: a second copy of a task would repeat paid calls")
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.batch_size = batch_size
+        self.concurrency = concurrency
+
+    def run(self, requests: DataFrame, transport: Transport) -> DataFrame:
+        """Make the requests that were never tried and return all answers; a later run takes up where this one stopped.
+
+        ``requests`` have a ``request_id``.  Only those of the first run count: they are stored before any call.
+        """
+        def planned() -> DataFrame:
+            n_batches = max(1, -(-requests.count() // self.batch_size))
+            return requests.withColumn("batch", F.pmod(F.xxhash64("request_id"), F.lit(n_batches)).cast("int")).repartition(self.concurrency)
+
+        plan = written_once(self.spark, f"{self.root}/planned", planned, "batch")
+        batches = sorted(row.batch for row in plan.select("batch").distinct().collect())
+        for batch in batches:
+            self._run_batch(plan.where(F.col("batch") == batch).drop("batch"), batch, transport)
+        fields = [f for f in plan.drop("batch").schema.fields if not f.name.startswith("cached_")]
+        schema = StructType([*fields, *StructType.fromDDL(LOG_COLUMNS).fields])
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[finished(self.spark, self._answers(batch)) for batch in batches])
+
+    def _answers(self, batch: int) -> str:
+        return f"{self.root}/answers/{batch:06d}"
+
+    def _run_batch(self, requests: DataFrame, batch: int, transport: Transport) -> None:
+        known = requests.select([c for c in requests.columns if not c.startswith("cached_")])
+        intended = f"{self.root}/intended/{batch:06d}"
+
+        def answered() -> DataFrame:
+            if finished(self.spark, intended):
+                return known.selectExpr(
+                    "*", "CAST(NULL AS int) AS http_status", "CAST(NULL AS string) AS body", f"'{IN_DOUBT}' AS error", "0 AS attempts"
+                )
+            written_once(self.spark, intended, lambda: known)
+            return fetch_with_retry(requests, transport, attempts=1, retry_delay=0.0, pause=0.0, paid=True)
+
+        written_once(self.spark, self._answers(batch), answered)

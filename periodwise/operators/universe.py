@@ -6,11 +6,12 @@ input that is trimmed, and only where a job says so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodwise.functions.names import page_url
 from periodwise.functions.periods import trim_blanks
+from periodwise.sources.snapshots import CSV_READING, CSV_WRITING
 
 
 def ticker_universe_scan(ticker_list: DataFrame) -> DataFrame:
@@ -18,15 +19,14 @@ def ticker_universe_scan(ticker_list: DataFrame) -> DataFrame:
     return ticker_list.select(F.col("ticker").cast("string").alias("ticker"))
 
 
-def read_ticker_csv(spark, path: str) -> DataFrame:
-    """Headed CSV universe list read as text only (``NA``, ``0712``, ``1E5`` stay strings)."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("nullValue", None)
-        .csv(path)
-        .select(F.col("ticker").cast("string"))
-    )
+def write_ticker_csv(ticker_list: DataFrame, path: str) -> None:
+    """The universe list as the headed CSV file in which it is uploaded."""
+    ticker_list.write.options(**CSV_WRITING).csv(path)
+
+
+def read_ticker_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The tickers of a headed CSV universe list, as text only (``NA``, ``0712`` and ``1E5`` stay as they are)."""
+    return spark.read.options(**CSV_READING).csv(path).select(F.col("ticker").cast("string"))
 
 
 def trimmed_universe(ticker_list: DataFrame) -> DataFrame:

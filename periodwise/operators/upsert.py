@@ -5,14 +5,17 @@ successful fetch is a version of ``statements/<ticker>.json`` at
 ``requested_at``.  The merged store keeps, per key, the version with the
 greatest time; on equal times a fetched version beats a stored one and, among
 fetched versions, the greater request id wins.  Failed fetches never replace
-anything.  The choice is one ``max_by`` aggregation over an ordering struct:
-partial aggregation keeps a single candidate per key and partition, so a hot
-ticker never lands in one task with all of its versions.
+anything.
+
+Which versions win is decided without their bodies: the fetches are reduced to
+the newest one per key, map-side first, so a hot ticker never lands in one task,
+and compared with the keys and times of the store.  Stored bodies then only pass
+by the (short) list of replaced keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodwise.functions.names import object_key
@@ -23,36 +26,45 @@ STORE_COLUMNS = ("object_key", "body", "modified_at", "source", "request_id")
 
 
 def stored_versions(store: DataFrame) -> DataFrame:
-    """Store rows as versions; a store written by an earlier merge keeps its source and request id."""
+    """Store rows with source and request id; a store written by an earlier merge keeps its own."""
     cols = set(store.columns)
     source = F.col("source") if "source" in cols else F.lit("stored")
     request_id = F.col("request_id").cast("bigint") if "request_id" in cols else F.lit(None).cast("bigint")
-    return store.select(
-        "object_key", "body", "modified_at", source.alias("source"), request_id.alias("request_id"), F.lit(0).alias("rank")
-    )
+    return store.select("object_key", "body", "modified_at", source.alias("source"), request_id.alias("request_id"))
 
 
-def fetched_versions(fetches: DataFrame) -> DataFrame:
-    return fetches.where(is_success()).select(
-        object_key(F.col("ticker")).alias("object_key"),
-        "body",
-        F.col("requested_at").alias("modified_at"),
-        F.lit("fetched").alias("source"),
-        F.col("request_id").cast("bigint").alias("request_id"),
-        F.lit(1).alias("rank"),
-    )
+def _version(at: str) -> Column:
+    """Versions in order: by time, then stored before fetched, then by request id."""
+    return F.struct(F.col(at).alias("at"), F.coalesce(F.col("request_id").cast("bigint"), F.lit(None)).alias("request_id"))
 
 
-def merge_versions(versions: DataFrame) -> DataFrame:
-    order = F.struct("modified_at", "rank", "request_id")
-    winner = F.struct(*[F.col(c) for c in STORE_COLUMNS if c != "object_key"])
-    merged = versions.groupBy("object_key").agg(F.max_by(winner, order).alias("w"))
-    return merged.select("object_key", "w.body", "w.modified_at", "w.source", "w.request_id")
+def winning_fetches(store: DataFrame, fetches: DataFrame) -> DataFrame:
+    """(object_key, at, request_id) of each fetch that replaces a stored document or adds one; no body is read from the store.
+
+    A fetch that the store already holds wins nothing, so merging the same fetches again changes nothing.
+    """
+    keyed = fetches.where(is_success()).select(object_key(F.col("ticker")).alias("object_key"), _version("requested_at").alias("new"))
+    newest = keyed.groupBy("object_key").agg(F.max("new").alias("new"))
+    old = stored_versions(store).select("object_key", _version("modified_at").alias("old"))
+    won = newest.join(old, "object_key", "left").where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+    return won.select("object_key", "new.at", "new.request_id")
+
+
+def fetched_documents(fetches: DataFrame, winners: DataFrame) -> DataFrame:
+    """Store rows for the winning fetches; a fetch logged twice gives one."""
+    rows = fetches.where(is_success()).select(
+        object_key(F.col("ticker")).alias("object_key"), "body", F.col("requested_at").alias("at"), F.col("request_id").cast("bigint").alias("request_id")
+    )
+    won = rows.join(winners, ["object_key", "at", "request_id"], "left_semi")
+    one = won.groupBy("object_key", "at", "request_id").agg(F.min("body").alias("body"))
+    return one.select("object_key", "body", F.col("at").alias("modified_at"), F.lit("fetched").alias("source"), "request_id")
 
 
 def document_upsert(store: DataFrame, fetches: DataFrame) -> DataFrame:
     """The merged store: one row per key in either input, holding its newest version."""
-    return merge_versions(stored_versions(store).unionByName(fetched_versions(fetches)))
+    winners = winning_fetches(store, fetches)
+    kept = stored_versions(store).join(winners.select("object_key"), "object_key", "left_anti")
+    return kept.select(*STORE_COLUMNS).unionByName(fetched_documents(fetches, winners))
 
 
 def replaced_documents(store: DataFrame, merged: DataFrame) -> DataFrame:
@@ -121,11 +133,3 @@ def preliminary_finalized(store: DataFrame, merged: DataFrame) -> DataFrame:
 
     j = flags("old_body", "old_flag").join(flags("new_body", "new_flag"), ["ticker", "frequency", "fiscal_year"])
     return j.where((F.col("old_flag") == 1) & (F.col("new_flag") == 0)).select("ticker", "frequency", "fiscal_year")
-
-
-def incremental_cells(merged: DataFrame) -> DataFrame:
-    """Statement cells of the documents the merge replaced or added from fetches."""
-    from periodwise.operators.documents import statement_cells
-
-    fetched = merged.where(F.col("source") == "fetched").select("object_key", "body", "modified_at")
-    return statement_cells(parse_documents(fetched))

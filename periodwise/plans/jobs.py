@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from periodwise.operators import availability as av
@@ -21,7 +21,15 @@ from periodwise.operators import freshness as fr
 from periodwise.operators import pages as pg
 from periodwise.operators import universe as un
 from periodwise.operators import upsert as up
+from periodwise.operators.fetch import CachedResponseTransport, RequestJournal, fetch_with_retry
+from periodwise.operators.graphs import stored
+from periodwise.plans import statements as st
+from periodwise.plans.document_store import read_documents
+from periodwise.plans.refresh import Warehouse, load_cycle, replayed_requests
+from periodwise.plans.scrape import append_to_history, scrape_to_snapshot
+from periodwise.session import store_dir, work_dir
 from periodwise.sources import tables as tb
+from periodwise.sources.snapshots import PartStore
 
 # The as-of instant of the daily scrape run and the quota month used by the registered daily jobs.
 RUN_AS_OF = dt.datetime(2027, 1, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -324,10 +332,7 @@ def next_period_availability_forecast(spark: SparkSession, base: str) -> DataFra
 
 def scrape_recent_periods(spark: SparkSession, base: str) -> DataFrame:
     """Pages to today's availability snapshot (headed CSV, replacing the previous one), read back."""
-    from periodwise.plans.scrape import scrape_to_snapshot
-    from periodwise.session import work_dir
-
-    return scrape_to_snapshot(spark, tb.ticker_pages(spark, base), work_dir(spark, "availability_snapshot"), RUN_AS_OF)
+    return scrape_to_snapshot(spark, tb.ticker_pages(spark, base), store_dir(spark, "availability_snapshot"), RUN_AS_OF)
 
 
 def availability_snapshot_write(spark: SparkSession, base: str) -> DataFrame:
@@ -336,44 +341,56 @@ def availability_snapshot_write(spark: SparkSession, base: str) -> DataFrame:
 
 
 def append_availability_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    from periodwise.plans.scrape import append_to_history
-
     return append_to_history(tb.period_availability(spark, base), scrape_recent_periods(spark, base))
 
 
-def build_statements(spark: SparkSession, base: str) -> DataFrame:
-    """Write all twelve statement tables; one report row per table."""
-    from periodwise.plans.statements import build_report
-    from periodwise.plans.statements import build_statements as build
-    from periodwise.session import work_dir
+def compact_availability_history(spark: SparkSession, base: str) -> DataFrame:
+    """The stored history after its rows that repeat earlier and later scrapes are dropped."""
+    history = PartStore(spark, work_dir(spark, "availability_history"))
+    history.add("loaded", tb.period_availability(spark, base))
+    history.replace("compacted", av.compact_history(history.read()))
+    return history.read()
 
-    return build_report(spark, build(spark, tb.doc_store(spark, base), work_dir(spark, "statements")))
+
+def build_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Write all twelve statement tables in place of the previous build; one report row per table."""
+    return st.build_report(spark, st.build_statements(spark, tb.doc_store(spark, base), store_dir(spark, "statements")))
 
 
 def incremental_statement_rebuild(spark: SparkSession, base: str) -> DataFrame:
-    """Statement cells of the documents the merge replaced, computed from the merged store snapshot."""
-    from periodwise.session import work_dir
-    from periodwise.sources.snapshots import SnapshotStore
+    """Bring built statement tables up to date for fetched documents; the figures of the changed tickers, as stored."""
+    root = work_dir(spark, "statements")
+    store = tb.doc_store(spark, base)
+    st.build_statements(spark, store, root)
+    fetches = tb.doc_fetches(spark, base)
+    changed = stored(up.fetched_documents(fetches, up.winning_fetches(store, fetches)), "changed_documents")
+    st.update_statements(spark, changed, root)
+    return st.read_cells(spark, root, changed)
 
-    merged = up.document_upsert(tb.doc_store(spark, base), tb.doc_fetches(spark, base))
-    store = SnapshotStore(spark, work_dir(spark, "document_store"))
-    version = store.write(merged)
-    return up.incremental_cells(store.read(version))
 
+def _loaded_warehouse(spark: SparkSession, base: str, name: str) -> Warehouse:
+    warehouse = Warehouse(spark, work_dir(spark, name))
+    warehouse.load(tb.period_availability(spark, base), tb.doc_store(spark, base))
+    return warehouse
 
-def selective_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """One daily cycle with the logged API answers standing in for the vendor; returns the new store."""
-    from periodwise.plans.refresh import selective_refresh as run
-    from periodwise.session import work_dir
 
-    result = run(
-        spark,
-        tb.period_availability(spark, base),
-        tb.doc_store(spark, base),
-        tb.doc_fetches(spark, base),
-        work_dir(spark, "refresh"),
+def selective_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """One load cycle with the logged API answers standing in for the vendor; returns the new document store."""
+    warehouse = _loaded_warehouse(spark, base, "refresh")
+    load_cycle(warehouse, work_dir(spark, "refresh_run"), replayed_requests(tb.doc_fetches(spark, base)), CachedResponseTransport())
+    return read_documents(warehouse.documents)
+
+
+def daily_load_cycle(spark: SparkSession, base: str) -> DataFrame:
+    """A whole daily run, from the scraped pages to the statement tables; what it achieved for each stale ticker."""
+    warehouse = _loaded_warehouse(spark, base, "daily")
+    return load_cycle(
+        warehouse,
+        work_dir(spark, "daily_run"),
+        replayed_requests(tb.doc_fetches(spark, base)),
+        CachedResponseTransport(),
+        scraped=scrape_recent_periods(spark, base),
     )
-    return spark.read.parquet(result.store_path)
 
 
 def ticker_alias_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -403,46 +420,33 @@ def ticker_alias_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fetch_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Worklist requests run through the fetch job, answered from each ticker's latest logged response."""
-    from periodwise.operators.fetch import CachedResponseTransport
-    from periodwise.operators.fetch import fetch_documents as run
+    """One journalled request per worklisted ticker, answered from its latest logged response."""
+    worklist = stored(stale_tickers(spark, base), "worklist")
+    requests = replayed_requests(tb.doc_fetches(spark, base), prefer_success=False)(worklist)
+    log = RequestJournal(spark, work_dir(spark, "document_requests")).run(requests, CachedResponseTransport())
+    return log.select("ticker", "http_status", "body", "error", F.coalesce(fl.is_success(), F.lit(False)).alias("ok"))
 
-    requests = fr.api_requests(stale_tickers(spark, base))
-    latest = tb.doc_fetches(spark, base).groupBy("ticker").agg(
-        F.max_by(F.struct("http_status", "body", "error"), F.struct("requested_at", "request_id")).alias("r")
-    )
-    cached = requests.join(latest, "ticker", "left").select(
-        "ticker",
-        "url",
-        F.col("r.http_status").alias("cached_status"),
-        F.col("r.body").alias("cached_body"),
-        F.col("r.error").alias("cached_error"),
-    )
-    return run(cached, CachedResponseTransport())
 
+def fetch_pages_with_retry(spark: SparkSession, base: str, attempts: int = 10) -> DataFrame:
+    """Page requests for every listed ticker with retries, attempt k answered by the URL's k-th stored response.
 
-def fetch_pages_with_retry(spark: SparkSession, base: str) -> DataFrame:
-    """Page requests for every listed ticker with retries, answered from the latest stored page response.
-
-    The responses are written (the store the scrape reads) and returned as read back.
+    The ticker list is read as the headed CSV file it is uploaded as.  The responses are stored for the scrape and
+    returned as read back.
     """
-    from periodwise.operators.fetch import CachedResponseTransport, fetch_with_retry
-    from periodwise.session import work_dir
-
-    requests = un.page_request_urls(tb.ticker_list(spark, base)).distinct()
-    latest = tb.ticker_pages(spark, base).groupBy("url").agg(
-        F.max_by(F.struct("http_status", "html"), "fetched_at").alias("r")
-    )
-    cached = requests.join(latest, "url", "left").select(
-        "ticker",
-        "url",
-        F.col("r.http_status").alias("cached_status"),
-        F.col("r.html").alias("cached_body"),
-        F.when(F.col("r.http_status") != 200, F.concat(F.lit("HTTP "), F.col("r.http_status"))).alias("cached_error"),
+    uploaded = work_dir(spark, "ticker_list")
+    un.write_ticker_csv(tb.ticker_list(spark, base), uploaded)
+    tickers = un.read_ticker_csv(spark, uploaded).where("ticker IS NOT NULL").distinct()
+
+    # no more responses per URL than attempts: Spark drops the rest before the shuffle
+    order = Window.partitionBy("url").orderBy("fetched_at", "http_status", "html")
+    first = tb.ticker_pages(spark, base).withColumn("attempt", F.row_number().over(order)).where(F.col("attempt") <= attempts)
+    answer = F.struct("attempt", "http_status", F.col("html").alias("body"), F.lit(None).cast("string").alias("error"))
+    answers = first.groupBy("url").agg(F.array_sort(F.collect_list(answer)).alias("cached_answers"))
+    requests = un.page_request_urls(tickers).join(answers, "url", "left").select("ticker", "url", "cached_answers")
+
+    log = fetch_with_retry(requests, CachedResponseTransport(), attempts=attempts, retry_delay=0.0, pause=0.0)
+    ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    return stored(
+        log.select("ticker", "url", "attempts", "http_status", F.col("body").alias("html"), F.coalesce(ok, F.lit(False)).alias("ok")),
+        "page_responses",
     )
-    log = fetch_with_retry(cached, CachedResponseTransport(), attempts=10, retry_delay=0.0, pause=0.0)
-    out = work_dir(spark, "page_responses")
-    log.select(
-        "ticker", "url", F.col("requested_at").alias("fetched_at"), "http_status", F.col("body").alias("html"), "attempts", "error"
-    ).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)

@@ -58,6 +58,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/periodwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a stored table that each run of a job replaces."""
+    return f"{checkpoint_root(spark).rstrip('/')}/periodwise/{name}"
+
+
 _SHIPPED_ATTR = "_periodwise_shipped"
 
 

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from periodwise.functions.periods import month_label_to_date, utc_date
-from periodwise.operators import upsert as up
+from periodwise.operators.graphs import stored
+from periodwise.plans.document_store import load_documents, newer_documents, put_documents
+from periodwise.sources.buckets import BucketStore
 from periodwise.sources.snapshots import SnapshotStore, path_exists
 
 # Event-time lateness accepted before a day's counts are final (outcomes are logged up to 5 days late).
@@ -127,15 +129,21 @@ def document_upsert_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Apply the fetch log to the document store batch by batch, starting from ``initial_store``."""
-    store = SnapshotStore(spark, store_root)
-    if store.current_version() is None:
-        store.write(up.stored_versions(initial_store).drop("rank"), 0)
+    """Apply the fetch log to the document store batch by batch, starting from ``initial_store``.
 
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return up.document_upsert(previous, batch).select(*up.STORE_COLUMNS)
+    A batch rewrites only the buckets of the documents it replaces.
+    """
+    store = BucketStore(spark, store_root)
+    if store.version() is None:
+        load_documents(store, initial_store, 0)
+    first = _first_version(spark, store.versions, checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        version = first + batch_id
+        if not store.versions.is_committed(version):
+            put_documents(store, stored(newer_documents(store, batch), "newer_documents"), version)
 
-    return _start(fetches, "append", _versioned_apply(spark, store_root, checkpoint, merge), checkpoint, available_now)
+    return _start(fetches, "append", apply, checkpoint, available_now)
 
 
 def read_current(spark: SparkSession, store_root: str) -> DataFrame | None:

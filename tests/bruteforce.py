@@ -554,3 +554,69 @@ def ticker_alias_groups(base):
                 changed = True
     sizes = Counter(group.values())
     return [(t, g, sizes[g]) for t, g in group.items()]
+
+
+def fetch_documents(base):
+    """Stale tickers with the newest logged response; a ticker without one gets an error text."""
+    newest = {}
+    for r in rows(base, "doc_fetches"):
+        key = (naive(r["requested_at"]), r["request_id"])
+        if r["ticker"] not in newest or key > newest[r["ticker"]][0]:
+            newest[r["ticker"]] = key, r
+    out = []
+    for ticker, *_ in stale_detail(base):
+        r = newest[ticker][1] if ticker in newest else {"http_status": None, "body": None, "error": "no stored response"}
+        out.append((ticker, r["http_status"], r["body"], r["error"], success(r)))
+    return out
+
+
+def fetch_pages_with_retry(base, attempts=10):
+    pages = {}
+    for r in rows(base, "ticker_pages"):
+        pages.setdefault(r["url"], []).append(r)
+    null_first = lambda v: (v is not None, v.encode() if isinstance(v, str) else v)
+    out = []
+    for ticker in {r["ticker"] for r in rows(base, "ticker_list")} - {None}:
+        url = f"https://data.example.net/term/shares/{ticker}/shares-outstanding/".replace(" ", "%20")
+        found = sorted(pages.get(url, []), key=lambda r: (naive(r["fetched_at"]), null_first(r["http_status"]), null_first(r["html"])))
+        answers = [(r["http_status"], r["html"]) for r in found][:attempts]
+        good = next((i for i, (status, html) in enumerate(answers) if status == 200 and html is not None), None)
+        if good is not None:
+            out.append((ticker, url, good + 1, *answers[good], True))
+        else:
+            out.append((ticker, url, attempts, *(answers[attempts - 1] if len(answers) >= attempts else (None, None)), False))
+    return out
+
+
+def compact_availability_history(base):
+    groups = {}
+    for r in rows(base, "period_availability"):
+        groups.setdefault((r["ticker"], r["period_label"], r["shares_outstanding_eop"]), set()).add(naive(r["load_date"]))
+    return [(*key, t) for key, times in groups.items() for t in {min(times), max(times)}]
+
+
+def daily_load_cycle(base, scraped):
+    """Report per stale ticker; ``scraped`` are today's availability rows."""
+    available = latest_available(base)
+    for ticker, label, *_ in scraped:
+        period = month_label(label)
+        available.setdefault(ticker, None)
+        if period is not None and (available[ticker] is None or period > available[ticker]):
+            available[ticker] = period
+    before = latest_loaded(base)
+    stale = lambda t, loaded: loaded.get(t) is None or (available[t] is not None and available[t] > loaded[t])
+    worklist = {t for t in available if t is not None and stale(t, before)}
+    new = {key: (body, source) for key, body, _, source, _ in document_upsert(base)}
+    old = {r["object_key"]: r["body"] for r in rows(base, "doc_store")}
+    after, replaced = dict(before), set()
+    for key, (body, source) in new.items():
+        ticker = doc_ticker(key)
+        if source == "fetched" and ticker in worklist:
+            replaced.add(ticker)
+            after.pop(ticker, None)
+            doc = parse_doc(body)[0]
+            if doc is not None and periods(doc, "quarterly"):
+                dates = [year_month(fy) for _, fy, _ in periods(doc, "quarterly") if year_month(fy)]
+                after[ticker] = max(dates) if dates else None
+    assert old or not before
+    return [(t, available[t], before.get(t), after.get(t), t in replaced, stale(t, after)) for t in worklist]

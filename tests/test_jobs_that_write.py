@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from periodwise.operators.graphs import connected_components
 from periodwise.operators.fetch import fetch_with_retry
 from periodwise.plans import jobs
-from periodwise.plans.refresh import selective_refresh
+from periodwise.plans.document_store import read_documents
 from periodwise.sources import tables as tb
+from periodwise.sources.buckets import BucketStore
 from periodwise.sources.snapshots import SnapshotStore, read_availability_csv, write_availability_csv
 from periodwise.streaming import state
 from tests.compare import assert_same_rows
@@ -103,22 +104,15 @@ def test_alias_groups_close_over_case(spark, data_dir):
 
 def test_selective_refresh_is_repeatable_and_ignores_unlisted(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
-    avail, store, fetches = tb.period_availability(spark, base), tb.doc_store(spark, base), tb.doc_fetches(spark, base)
-    root = tempfile.mkdtemp(prefix="pw-refresh-")
-    first = selective_refresh(spark, avail, store, fetches, f"{root}/a")
-    second = selective_refresh(spark, avail, store, fetches, f"{root}/b")
-    assert_same_rows(spark.read.parquet(first.store_path), spark.read.parquet(second.store_path))
-    resumed = selective_refresh(spark, avail, store, fetches, f"{root}/a")
-    assert resumed.store_version == first.store_version
+    first = jobs.selective_refresh(spark, base)
+    assert_same_rows(first, jobs.selective_refresh(spark, base))
     stale = jobs.stale_tickers(spark, base).select("ticker")
-    new = spark.read.parquet(first.store_path)
-    fetched = new.where(F.col("source") == "fetched").select(F.regexp_extract("object_key", r"^statements/(.*)\.json$", 1).alias("ticker"))
+    fetched = first.where(F.col("source") == "fetched").select(F.regexp_extract("object_key", r"^statements/(.*)\.json$", 1).alias("ticker"))
+    assert fetched.count() > 0
     assert fetched.join(stale, "ticker", "left_anti").count() == 0
-    assert len(first.builds) == 12
-    by_freq = {}
-    for b in first.builds:
-        by_freq.setdefault(b.table_name.split("_")[0], set()).add(b.row_count)
-    assert all(len(v) == 1 for v in by_freq.values())
+    # documents off the worklist stay as they were stored
+    kept = first.where(F.col("source") == "stored").select("object_key", "body", "modified_at")
+    assert kept.exceptAll(tb.doc_store(spark, base)).count() == 0
 
 
 def test_streams_end_where_batch_ends(spark, data_dir):
@@ -133,7 +127,7 @@ def test_streams_end_where_batch_ends(spark, data_dir):
     stream = spark.readStream.schema(fetches.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing")
     q = state.document_upsert_stream(spark, tb.doc_store(spark, base), stream, f"{root}/store", f"{root}/ckpt")
     q.awaitTermination()
-    assert_same_rows(state.read_current(spark, f"{root}/store"), jobs.document_upsert(spark, base))
+    assert_same_rows(read_documents(BucketStore(spark, f"{root}/store")), jobs.document_upsert(spark, base))
     # a restart finds nothing new and changes nothing
     before = SnapshotStore(spark, f"{root}/store").current_version()
     q = state.document_upsert_stream(spark, tb.doc_store(spark, base), stream, f"{root}/store", f"{root}/ckpt")
