@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from periodwise.functions.names import ticker_from_key
 from periodwise.operators import availability as av
 from periodwise.operators import documents as docs
 from periodwise.operators import fetch_log as fl
@@ -27,7 +28,9 @@ from periodwise.plans import statements as st
 from periodwise.plans.document_store import read_documents
 from periodwise.plans.refresh import Warehouse, load_cycle, replayed_requests
 from periodwise.plans.scrape import append_to_history, scrape_to_snapshot
+from periodwise.plans.staging import refresh_staging
 from periodwise.session import store_dir, work_dir
+from periodwise.sources import document_files as files
 from periodwise.sources import tables as tb
 from periodwise.sources.snapshots import PartStore
 
@@ -450,3 +453,31 @@ def fetch_pages_with_retry(spark: SparkSession, base: str, attempts: int = 10) -
         log.select("ticker", "url", "attempts", "http_status", F.col("body").alias("html"), F.coalesce(ok, F.lit(False)).alias("ok")),
         "page_responses",
     )
+
+
+# --------------------------------------------------------------------------- documents as files
+
+
+def _document_files(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
+    """A folder with a file for each stored document, and the fetched documents that are to replace some of them."""
+    folder = work_dir(spark, "document_files")
+    store, fetches = tb.doc_store(spark, base), tb.doc_fetches(spark, base)
+    files.write_documents(store.select(ticker_from_key(F.col("object_key")).alias("ticker"), "body"), folder)
+    newer = up.fetched_documents(fetches, up.winning_fetches(store, fetches))
+    return folder, newer.select(ticker_from_key(F.col("object_key")).alias("ticker"), "body")
+
+
+def document_files_load(spark: SparkSession, base: str) -> DataFrame:
+    """All document files of a folder, after fetched documents have replaced some."""
+    folder, newer = _document_files(spark, base)
+    files.write_documents(newer, folder)
+    return files.read_documents(files.list_documents(spark, folder), folder).select("ticker", "body")
+
+
+def staging_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """What changed in a folder of document files since the last look, and each ticker's latest loaded quarter."""
+    folder, newer = _document_files(spark, base)
+    state = work_dir(spark, "files_seen")
+    refresh_staging(spark, folder, state)
+    files.write_documents(newer, folder)
+    return refresh_staging(spark, folder, state)
