@@ -442,18 +442,18 @@ def document_rejects(doc_store: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- documents as stored blocks
 
 
-def document_blocks(doc_store: DataFrame) -> DataFrame:
+def document_blocks(doc_store: DataFrame, *keep: str) -> DataFrame:
     """Everything the statement tables need of each document, from one parse: two rows a document, one a frequency.
 
-    Columns: object_key, ticker, reason (why the document gives no rows, else NULL), frequency, the period axis as
+    Columns: ``keep``, object_key, ticker, reason (why the document gives no rows, else NULL), frequency, the period axis as
     ``fiscal_year`` and ``preliminary`` arrays of equal length, and for each section a map from metric name to its values
     as text (NULL for a metric that is no array).  Rejected documents keep their rows, so that nothing is parsed again to
     list them; bad keys and invalid bodies have empty arrays and NULL maps.
     """
-    parsed = spread(doc_store).select("object_key", "body", parse_object(F.col("body")).alias("doc"))
+    parsed = spread(doc_store).select(*keep, "object_key", "body", parse_object(F.col("body")).alias("doc"))
     doc = F.when(is_document_key(F.col("object_key")), F.col("doc"))
     blocks = F.explode(F.array(*[_block(doc, f, "arrays") for f in FREQUENCIES]))
-    rows = parsed.select("object_key", _reject_reason(F.col("doc")).alias("reason"), blocks.alias("b"))
+    rows = parsed.select(*keep, "object_key", _reject_reason(F.col("doc")).alias("reason"), blocks.alias("b"))
 
     def texts(values: Column) -> Column:
         return F.transform_values(values, lambda _, v: F.transform(F.slice(v, 1, F.coalesce("b.n", F.lit(0))), variant_text))
@@ -462,6 +462,7 @@ def document_blocks(doc_store: DataFrame) -> DataFrame:
         return F.transform(F.slice(F.coalesce(values, F.array().cast("array<variant>")), 1, F.coalesce("b.n", F.lit(0))), convert)
 
     return rows.select(
+        *keep,
         "object_key",
         ticker_from_key(F.col("object_key")).alias("ticker"),
         "reason",

@@ -20,8 +20,10 @@ from periodwise.operators import documents as docs
 from periodwise.operators import fetch_log as fl
 from periodwise.operators import freshness as fr
 from periodwise.operators import pages as pg
+from periodwise.operators import trailing as ttm
 from periodwise.operators import universe as un
 from periodwise.operators import upsert as up
+from periodwise.operators import versions as vs
 from periodwise.operators.fetch import CachedResponseTransport, RequestJournal, fetch_with_retry
 from periodwise.operators.graphs import stored
 from periodwise.plans import statements as st
@@ -481,3 +483,16 @@ def staging_refresh(spark: SparkSession, base: str) -> DataFrame:
     refresh_staging(spark, folder, state)
     files.write_documents(newer, folder)
     return refresh_staging(spark, folder, state)
+
+
+# --------------------------------------------------------------------------- figures over time
+
+
+def statement_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every statement figure with the time span in which it was the current one."""
+    return vs.statement_history(vs.version_blocks(tb.doc_store(spark, base), tb.doc_fetches(spark, base)))
+
+
+def trailing_twelve_months(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, income and cash flow over the last four quarters, per ticker and quarter."""
+    return ttm.trailing_twelve_months(docs.document_blocks(tb.doc_store(spark, base)))
