@@ -28,10 +28,4 @@ def newer_documents(store: BucketStore, fetches: DataFrame) -> DataFrame:
 
 def put_documents(store: BucketStore, newer: DataFrame, number: int | None = None) -> None:
     """Let ``newer`` (one row per key, stored) take the place of the documents with the same keys.  Repeating it changes nothing."""
-    change = store.change(store.touched_by(newer, "object_key"), number)
-    if change.touched:
-        current = store.read(DOCUMENTS)
-        others = current.where(current["bucket"].isin(change.touched)).drop("bucket")
-        kept = others.join(newer.select("object_key"), "object_key", "left_anti")
-        change.write(DOCUMENTS, store.in_buckets(kept.unionByName(newer), "object_key"))
-    change.commit()
+    store.put(DOCUMENTS, newer, "object_key", number=number)

@@ -78,6 +78,22 @@ class BucketStore:
         return Change(self, uuid.uuid4().hex, number, list(range(self.buckets)) if touched is None else touched)
 
 
+    def put(self, name: str, rows: DataFrame, bucket_key: str, *more_keys: str, number: int | None = None) -> None:
+        """Let ``rows`` (stored, one per key) take the place of a table's rows with the same keys, or add to them.
+
+        Rows are spread by ``bucket_key``; ``more_keys`` tell rows with the same one apart.  Repeating it changes nothing.
+        """
+        change = self.change(self.touched_by(rows, bucket_key), number)
+        if change.touched:
+            current = self.read(name)
+            if current is not None:
+                others = current.where(current["bucket"].isin(change.touched)).drop("bucket")
+                keys = [bucket_key, *more_keys]
+                rows = others.join(rows.select(keys), keys, "left_anti").unionByName(rows)
+            change.write(name, self.in_buckets(rows, bucket_key))
+        change.commit()
+
+
 class Change:
     """Tables as they will be once the change is committed."""
 

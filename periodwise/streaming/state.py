@@ -33,7 +33,7 @@ from periodwise.sources.snapshots import SnapshotStore, path_exists
 DEFAULT_LATENESS = "7 days"
 
 
-def _first_version(spark: SparkSession, store: SnapshotStore, checkpoint: str) -> int:
+def first_version(spark: SparkSession, store: SnapshotStore, checkpoint: str) -> int:
     """The store version of a checkpoint's first batch, kept with the checkpoint.
 
     Batch ids restart with every new checkpoint; its versions follow those the store already holds.
@@ -46,7 +46,7 @@ def _first_version(spark: SparkSession, store: SnapshotStore, checkpoint: str) -
 
 def _versioned_apply(spark: SparkSession, store_root: str, checkpoint: str, merge):
     store = SnapshotStore(spark, store_root)
-    first = _first_version(spark, store, checkpoint)
+    first = first_version(spark, store, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = first + batch_id
@@ -58,7 +58,7 @@ def _versioned_apply(spark: SparkSession, store_root: str, checkpoint: str, merg
     return apply
 
 
-def _start(df: DataFrame, mode: str, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(df: DataFrame, mode: str, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -79,7 +79,7 @@ def latest_available_stream(
         both = previous.select("ticker", "latest").unionByName(batch)
         return both.groupBy("ticker").agg(F.max("latest").alias("latest"))
 
-    return _start(agg, "update", _versioned_apply(spark, store_root, checkpoint, merge), checkpoint, available_now)
+    return start(agg, "update", _versioned_apply(spark, store_root, checkpoint, merge), checkpoint, available_now)
 
 
 def fetch_outcome(status: F.Column, body: F.Column, error: F.Column) -> F.Column:
@@ -118,7 +118,7 @@ def daily_fetch_counts_stream(
         kept = previous.join(batch.select("day", "outcome"), ["day", "outcome"], "left_anti")
         return kept.unionByName(batch)
 
-    return _start(agg, "update", _versioned_apply(spark, store_root, checkpoint, merge), checkpoint, available_now)
+    return start(agg, "update", _versioned_apply(spark, store_root, checkpoint, merge), checkpoint, available_now)
 
 
 def document_upsert_stream(
@@ -136,14 +136,14 @@ def document_upsert_stream(
     store = BucketStore(spark, store_root)
     if store.version() is None:
         load_documents(store, initial_store, 0)
-    first = _first_version(spark, store.versions, checkpoint)
+    first = first_version(spark, store.versions, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = first + batch_id
         if not store.versions.is_committed(version):
             put_documents(store, stored(newer_documents(store, batch), "newer_documents"), version)
 
-    return _start(fetches, "append", apply, checkpoint, available_now)
+    return start(fetches, "append", apply, checkpoint, available_now)
 
 
 def read_current(spark: SparkSession, store_root: str) -> DataFrame | None:
