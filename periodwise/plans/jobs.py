@@ -287,11 +287,11 @@ def html_table_cells(spark: SparkSession, base: str) -> DataFrame:
 
 
 def period_value_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return pg.period_value_pairs(_pages(spark, base)).drop("n")
+    return pg.period_value_pairs(_pages(spark, base))
 
 
 def last_five_periods(spark: SparkSession, base: str) -> DataFrame:
-    return pg.last_periods(pg.period_value_pairs(_pages(spark, base)))
+    return pg.period_value_pairs(_pages(spark, base), last=pg.LAST_PERIODS)
 
 
 def scrape_recent_periods_annual(spark: SparkSession, base: str) -> DataFrame:

@@ -3,9 +3,16 @@
 from pyspark.sql import functions as F
 
 from periodwise.functions.html_tables import extract_tables
+from periodwise.operators import pages
 from periodwise.functions.json_values import object_parses_ignoring_repeats, parse_object, variant_text
 
 
+def texts(page):
+    """Tables as rows of cell texts, each repeated for the positions it spans."""
+    tables = extract_tables(page)
+    return tables and [[[text for text, _, span in row for _ in range(span)] for row in table] for table in tables]
+
+
 def test_only_one_whole_object_is_valid(spark):
     bodies = ['{"a":1}', ' {"a":1}\n', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1},{"b":2}', "[1]", "", None, '{"a":1,"a":2}']
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, b string")
@@ -28,15 +35,28 @@ def test_numbers_keep_their_digits(spark):
 
 def test_nested_and_unclosed_tables():
     page = "<table><tr><td>a<table><tr><td>b</td> <td>c</table>d<td>e<tr><th>head<tr><td>f</table><table><td>g"
-    assert extract_tables(page) == [[["ab cd", "e"], ["f"]], [["g"]]]
+    assert texts(page) == [[["ab cd", "e"], ["f"]], [["g"]]]
 
 
 def test_wide_cells_count_in_full():
-    assert [len(r) for r in extract_tables('<table><tr><td colspan="1500">x</table>')[0]] == [1500]
+    assert [len(r) for r in texts('<table><tr><td colspan="1500">x</table>')[0]] == [1500]
 
 
 def test_hostile_markup_neither_fails_nor_recurses():
-    assert extract_tables("<div>" * 5000 + "<table><tr><td>x" + "<span>" * 5000) == [[["x"]]]
-    assert extract_tables("<table><tr><td>x</table><![x[") == [[["x"]]]
-    assert extract_tables("<table><tr><td>" * 5000) == [[[""]]]
-    assert extract_tables(None) is None
+    assert texts("<div>" * 5000 + "<table><tr><td>x" + "<span>" * 5000) == [[["x"]]]
+    assert texts("<table><tr><td>x</table><![x[") == [[["x"]]]
+    assert texts("<table><tr><td>" * 5000) == [[[""]]]
+    assert texts(None) is None
+
+
+def test_a_huge_span_takes_no_memory(spark):
+    # a made-up page whose label row spans a billion positions
+    row = lambda first, *cells: f"<tr><td colspan={first}>x</td>" + "".join(f"<td>{c}</td>" for c in cells) + "</tr>"
+    page = "<table><tr><td>annual</td></tr></table><table>" + row(10**9, "Mar26", "Jun26") + row(10**9 - 1, "0", "1", "2") + "</table>"
+    table = spark.createDataFrame([("A", None, 200, page)], "ticker string, fetched_at timestamp, http_status int, html string")
+    parsed = pages.with_tables(table)
+    last = pages.period_value_pairs(parsed, last=5).orderBy("position").collect()
+    assert [tuple(r[2:]) for r in last] == [
+        (10**9 - 3, "x", "x"), (10**9 - 2, "x", "x"), (10**9 - 1, "x", "0"), (10**9, "Mar26", "1"), (10**9 + 1, "Jun26", "2"),
+    ]
+    assert pages.html_table_cells(parsed).where("table_no = 1").limit(3).count() == 3
