@@ -137,14 +137,25 @@ nav | header | footer | aside | form | .ad | .ads | .advert | .sidebar | .menu |
 .cookie | .notice | .consent | .comments | .comment | .banner | .promo | .sponsored | .related | .share | .social
 .newsletter | .subscribe | .login | .search | .breadcrumb | .popup | .widget | .copyright | .legal | head title | button
 section .comments | ol .comment | header nav | aside .related | label | select
+.responses | .disqus | .disqus .thread | .replies | .discussion | .gdpr | .privacy | .topbar | .masthead | .toolbar | .bottom
+.alert | .modal | .overlay | .recommended | .trending | .tags | .author .bio | .pagination | .survey | .donate
 """
+#: names that tell nothing about what they hold, and the share of places that carry only such names or made-up ones
+NEUTRAL = ".row .col .md .container .wrapper .inner .block .box .left .right .grid .cell .panel .module .clearfix .region".split()
+NEUTRAL_SHARE = 0.2
 
 
 def _places(text: str) -> list[list[str]]:
     return [place.split() for place in re.split(r"[|\n]", text.strip())]
 
 
-def layouts(words: list[str], n_pages: int = 600, seed: int = 3) -> tuple[list[list[Block]], list[np.ndarray]]:
+def unnamed(random: np.random.Generator) -> list[str]:
+    """A place whose names do not tell what it holds."""
+    made_up = "." + "".join(chr(97 + k) for k in random.integers(0, 26, 7))
+    return [str(name) for name in random.choice([*NEUTRAL, made_up, made_up], random.integers(1, 4))]
+
+
+def layouts(words: list[str], n_pages: int = 1000, seed: int = 3) -> tuple[list[list[Block]], list[np.ndarray]]:
     """Example pages with labels: main text among other parts, which may also stand inside the main text."""
     random = np.random.default_rng(seed)
     main_places, other_places = _places(MAIN_PLACES), _places(OTHER_PLACES)
@@ -156,18 +167,25 @@ def layouts(words: list[str], n_pages: int = 600, seed: int = 3) -> tuple[list[l
             for _ in range(random.integers(1, 7)):
                 text = " ".join(words[k] for k in random.integers(0, len(words), random.integers(1, size)))
                 parts = [p if not p.startswith(".") else ("div", p) for p in place]
-                path = ["html", "body", *(q for p in parts for q in ([p] if isinstance(p, str) else p)), random.choice(tags)]
+                path = ["html", "body", *(q for p in parts for q in ([p] if isinstance(p, str) else p))]
+                if is_main or random.random() < 0.7:
+                    path.append(random.choice(tags))
                 blocks.append((path, text, int(linked * len(text))))
                 truth.append(is_main)
 
         def others(inside: list[str], most: int, add=add) -> None:
             for _ in range(random.integers(0, most)):
+                if random.random() < NEUTRAL_SHARE:
+                    # only short texts and links give these away
+                    add([*inside, *unnamed(random)], ["li", "a", "div"], 6, 1, False)
+                    continue
                 place = other_places[random.integers(len(other_places))]
                 add([*inside, *place], ["li", "p", "div", "a"], random.choice([6, 40]), random.choice([0, 0, 1]), False)
 
         others([], 5)
         around = [[], ["div"], [".wrapper"], [".container"]][random.integers(4)]
-        place = [*around, *main_places[random.integers(len(main_places))]]
+        is_named = random.random() >= NEUTRAL_SHARE
+        place = [*around, *(main_places[random.integers(len(main_places))] if is_named else unnamed(random))]
         for _ in range(random.integers(1, 4)):
             add(place, ["p", "p", "p", "h1", "h2", "li", "blockquote", "td", "div"], random.choice([4, 30, 120]), 0, True)
             if random.random() < 0.3:

@@ -6,8 +6,9 @@ users; system turns stay system turns.  Only the participant's own text carries
 A view comes in parts of ``TURNS_PER_PART`` turn numbers, so that a dialogue of any length never has to fit in one
 task: a view is the concatenation of its parts in order.  Everything is built-in column expressions.
 
-Turns run by turn number (null last), then speaker and text.  A turn row that is repeated exactly counts once.
-Null texts count as empty, null speakers speak as ``unknown``, rows without a dialogue id form one dialogue.  A
+Turns run by turn number (null last), then speaker and text.  A turn row that is repeated exactly counts once, unless it has
+no number: then nothing shows that it is the same turn.  Marks of the format that a text itself contains get a blank inside,
+so that no text can pose as a turn.  Null texts count as empty, null speakers speak as ``unknown``, rows without a dialogue id form one dialogue.  A
 dialogue with system turns only has no participants and gives no view.  Extra columns are ignored.
 """
 
@@ -28,6 +29,7 @@ def _header(row: dict[str, Column]) -> Column:
 
 
 CLOSE = "<|im_end|>\n"
+FORGED = r"<\|(?=im_(?:start|end)\|>)"
 
 
 def rotate_perspectives(turns: DataFrame, speaker: str = "role") -> DataFrame:
@@ -40,8 +42,11 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role") -> DataFrame:
         "conv_id",
         "turn",
         F.coalesce(F.col(speaker).cast("string"), F.lit("unknown")).alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
+        F.regexp_replace(F.coalesce("text", F.lit("")), FORGED, "< |").alias("text"),
+    )
+    times = F.when(F.col("turn").isNull(), F.col("n")).otherwise(1).cast("int")
+    counted = said.groupBy(*said.columns).agg(F.count(F.lit(1)).alias("n"))
+    said = counted.select(*said.columns, F.explode(F.array_repeat(F.lit(1), times))).drop("col")
     part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(2**62)).cast("bigint")
     views = turns.select("conv_id", F.coalesce(F.col(speaker).cast("string"), F.lit("unknown")).alias("perspective"))
     views = views.where(F.col("perspective") != SYSTEM).distinct().withColumnRenamed("conv_id", "_conv")

@@ -169,7 +169,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 ["doc_id", "lang_pred", "score"],
             )
 
-    rows = docs.select("doc_id", normalised(whole_text()).alias("text"))
+    # marks alone, such as those of an emoji, are no text
+    letters = F.when(whole_text().rlike(r"\p{L}"), normalised(whole_text())).otherwise("")
+    rows = docs.select("doc_id", letters.alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 

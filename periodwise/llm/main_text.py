@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from periodwise.session import ship_package
 
 SAMPLE_PAGES = 50
 PAGES_AT_ONCE = 64
+#: elements around a block that the model is shown
+DEEPEST = 64
 
 #: elements whose text is never shown as such; those of the second kind may close themselves
 HIDDEN = "script|style|noscript|template|textarea|iframe|object"
@@ -42,9 +45,10 @@ EMPTY = frozenset("area base col embed hr input link meta param source track".sp
 #: an open element of the first kind ends where one of the second begins
 ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
+#: each alternative runs on to the end of the page where nothing closes it, so no part of a page is read again and again
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:{HIDDEN_XML})\b[^>]*/>|<(?P<hidden>{HIDDEN}|{HIDDEN_XML})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?/][^>]*>""",
+    rf"<!--.*?(?:-->|\Z)|<(?:{HIDDEN_XML})\b[^>]*+(?<=/)>|<(?P<hidden>{HIDDEN}|{HIDDEN_XML})\b[^>]*+(?:>.*?(?:</(?P=hidden)\s*>|\Z)|\Z)"
+    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<more>(?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -54,6 +58,7 @@ def blocks_of(page: str) -> list[Block]:
     """The leaf blocks of a page in order."""
     found: list[Block] = []
     path: list[tuple[str, list[str]]] = []
+    still_open: Counter[str] = Counter()
     text: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -61,7 +66,7 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
-            found.append(([part for _, parts in path for part in parts], whole, linked))
+            found.append(([part for _, parts in path[-DEEPEST:] for part in parts], whole, linked))
         text.clear()
         linked = 0
 
@@ -82,13 +87,16 @@ def blocks_of(page: str) -> list[Block]:
         if tag in EMPTY:
             continue
         if token["close"]:
-            depth = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), None)
-            if depth is not None:
-                del path[depth:]
+            while still_open[tag]:
+                closed = path.pop()[0]
+                still_open[closed] -= 1
+                if closed == tag:
+                    break
             continue
         if path and (path[-1][0] == "p" or tag in ENDS_AT.get(path[-1][0], ())):
-            path.pop()
+            still_open[path.pop()[0]] -= 1
         names = " ".join("".join(m) for m in NAMES.findall(token["more"])).lower()
+        still_open[tag] += 1
         path.append((tag, [tag, *("." + name for name in re.findall(r"[a-z]+", names))]))
     text.append(page[at:])
     end_block()

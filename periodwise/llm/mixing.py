@@ -175,6 +175,8 @@ def mix_sizes(docs: DataFrame, weights: list[float], share: float) -> DataFrame:
 def mix_documents(docs: DataFrame, weights: list[float], share: float) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with all its columns."""
     _, plan = plan_mix(docs, weights, share)
-    times = copies(F.col("doc_id"), word_count(whole_text()), F.col("plan"))
-    mixed = _with_source(docs, plan).withColumn("plan", F.explode(F.array_repeat(F.lit(1), times)))
-    return mixed.select(*docs.columns)
+    whole = F.struct(*docs.columns)
+    rows = docs.select("doc_id", "source", word_count(whole_text()).alias("size"), whole.alias("row"))
+    times = copies(F.col("doc_id"), F.col("size"), F.col("plan"))
+    # the documents' own columns stay inside a struct, where no name can clash
+    return _with_source(rows, plan).select("row", F.explode(F.array_repeat(F.lit(1), times))).select("row.*")
