@@ -15,6 +15,7 @@ CASES = {
     "latest_available_period": (jobs.latest_available_period, av.LATEST_AVAILABLE_PERIOD_SQL),
     "parse_month_labels": (jobs.parse_month_labels, av.PARSE_MONTH_LABELS_SQL),
     "availability_duplicates": (jobs.availability_duplicates, av.AVAILABILITY_DUPLICATES_SQL),
+    "compact_availability_history": (jobs.compact_availability_history, av.COMPACT_HISTORY_SQL),
     "monthly_quota_usage": (jobs.monthly_quota_usage, fl.MONTHLY_QUOTA_USAGE_SQL),
     "fetch_outcome_summary": (jobs.fetch_outcome_summary, fl.FETCH_OUTCOME_SUMMARY_SQL),
     "document_object_keys": (jobs.document_object_keys, fl.DOCUMENT_OBJECT_KEYS_SQL),
