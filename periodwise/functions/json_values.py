@@ -33,6 +33,26 @@ def variant_int(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "int"))
 
 
+#: numbers that a variant would not give back as they were written: whole ones of 39 digits and more, and those with a
+#: decimal point behind 18 digits or more, or within 39
+LONG_NUMBER = r"[0-9]{18}\.|[.0-9]{39}"
+
+
+def _quote_long_numbers(body: Column) -> Column:
+    """The JSON text with every long number as a string, without trailing zeros behind a first decimal digit.
+
+    The pattern runs from one long number to the next over whole strings and shorter numbers, so text inside strings stays,
+    and numbers that JSON does not allow stay as they are.
+    """
+    end = r"(?![-+.\w]|\s*:)"
+    whole = r"-?(?:0|[1-9][0-9]*+)"
+    long = rf"(?=-?(?:[0-9]{{18,}}\.|[.0-9]{{39}}))(?:({whole}\.[0-9]+?)0*|({whole})){end}"
+    other = r'[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    up_to_it = rf"(?s)\G((?:{other}|(?!{long})[-0-9][-+.\w]*+)*+){long}"
+    # the groups of the look-ahead count as the second and third
+    return F.when(body.rlike(LONG_NUMBER), F.regexp_replace(body, up_to_it, '$1"$4$5"')).otherwise(body)
+
+
 #: stands behind a body to show where it ended; no document holds it
 END_MARK = "\u241e end of body \u241e"
 
@@ -43,7 +63,7 @@ def parse_object(body: Column) -> Column:
     ``try_parse_json`` rejects broken JSON and repeated keys but stops after the first value.  The body is
     therefore read as the first of two array elements, so that any text after the object breaks the array.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
+    pair = F.try_parse_json(F.concat(F.lit("["), _quote_long_numbers(body), F.lit(f',"{END_MARK}"]')))
     first = F.try_variant_get(pair, "$[0]", "variant")
     whole = F.schema_of_variant(first).startswith("OBJECT") & (F.try_variant_get(pair, "$[1]", "string") == END_MARK)
     return F.when(whole, first)

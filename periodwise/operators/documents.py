@@ -454,23 +454,44 @@ def document_blocks(doc_store: DataFrame, *keep: str) -> DataFrame:
     doc = F.when(is_document_key(F.col("object_key")), F.col("doc"))
     blocks = F.explode(F.array(*[_block(doc, f, "arrays") for f in FREQUENCIES]))
     rows = parsed.select(*keep, "object_key", _reject_reason(F.col("doc")).alias("reason"), blocks.alias("b"))
+    return rows.select(
+        *keep, "object_key", ticker_from_key(F.col("object_key")).alias("ticker"), "reason", "b.frequency", *_block_texts(F.col("b"))
+    )
+
+
+def _block_texts(block: Column) -> list[Column]:
+    """The period axis and the sections of a block read with ``"arrays"``, as texts and flags of the block's ``n`` periods."""
+    n = F.coalesce(block["n"], F.lit(0))
 
     def texts(values: Column) -> Column:
-        return F.transform_values(values, lambda _, v: F.transform(F.slice(v, 1, F.coalesce("b.n", F.lit(0))), variant_text))
+        return F.transform_values(values, lambda _, v: F.transform(F.slice(v, 1, n), variant_text))
 
     def axis(values: Column, convert: Callable[[Column], Column]) -> Column:
-        return F.transform(F.slice(F.coalesce(values, F.array().cast("array<variant>")), 1, F.coalesce("b.n", F.lit(0))), convert)
+        return F.transform(F.slice(F.coalesce(values, F.array().cast("array<variant>")), 1, n), convert)
 
-    return rows.select(
-        *keep,
-        "object_key",
+    return [
+        axis(block["labels"], variant_text).alias("fiscal_year"),
+        axis(block["flags"], variant_int).alias("preliminary"),
+        *[texts(block["sections"][i]["arrays"]).alias(section) for i, section in enumerate(SECTIONS)],
+    ]
+
+
+def replaced_blocks(pairs: DataFrame) -> DataFrame:
+    """Old and new version of each replaced document side by side: one row per document and frequency.
+
+    ``pairs`` holds object_key, old_body and new_body.  Each body is parsed once; documents of which either version is
+    invalid give no row.  Columns: ticker, frequency, and the structs ``old`` and ``new`` with the period axis and sections.
+    """
+    parsed = pairs.where(is_document_key(F.col("object_key"))).select(
         ticker_from_key(F.col("object_key")).alias("ticker"),
-        "reason",
-        "b.frequency",
-        axis(F.col("b.labels"), variant_text).alias("fiscal_year"),
-        axis(F.col("b.flags"), variant_int).alias("preliminary"),
-        *[texts(F.col("b.sections")[i]["arrays"]).alias(section) for i, section in enumerate(SECTIONS)],
+        parse_object(F.col("old_body")).alias("old"),
+        parse_object(F.col("new_body")).alias("new"),
     )
+    sides = [F.struct(*[_block(F.col(v), f, "arrays").alias(v) for v in ("old", "new")]) for f in FREQUENCIES]
+    # a generator instead of a filter, which would be pushed down and parse again
+    both_valid = F.when(F.col("old").isNotNull() & F.col("new").isNotNull(), F.array(*sides))
+    blocks = parsed.select("ticker", F.explode(both_valid).alias("b"))
+    return blocks.select("ticker", "b.old.frequency", *[F.struct(*_block_texts(F.col("b")[v])).alias(v) for v in ("old", "new")])
 
 
 def block_metrics(blocks: DataFrame, *keep: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodwise.functions.names import object_key
-from periodwise.operators.documents import parse_documents
+from periodwise.operators.documents import SECTIONS, replaced_blocks
 from periodwise.operators.fetch_log import is_success
 
 STORE_COLUMNS = ("object_key", "body", "modified_at", "source", "request_id")
@@ -78,58 +78,55 @@ def replaced_documents(store: DataFrame, merged: DataFrame) -> DataFrame:
     return new.join(old, "object_key")
 
 
-def _parsed_side(pairs: DataFrame, body_col: str) -> DataFrame:
-    return parse_documents(pairs.select("object_key", F.col(body_col).alias("body"), F.lit(None).cast("timestamp").alias("modified_at")))
+def _single_labels(version: str) -> Column:
+    """The period labels of a version, NULL in place of those that stand there more than once."""
+    labels = F.col(version)["fiscal_year"]
+    return F.transform(labels, lambda x: F.when(F.size(F.filter(labels, lambda y: y == x)) == 1, x))
 
 
-def _unique_labels(periods: DataFrame) -> DataFrame:
-    """Period rows whose non-null label occurs once for its (ticker, frequency)."""
-    counts = periods.where(F.col("fiscal_year").isNotNull()).groupBy("ticker", "frequency", "fiscal_year").agg(
-        F.count(F.lit(1)).alias("k")
-    )
-    return counts.where(F.col("k") == 1).select("ticker", "frequency", "fiscal_year")
+def _shared_axis(store: DataFrame, merged: DataFrame) -> DataFrame:
+    """Replaced documents per frequency, with the single labels of both versions and the labels that either one holds."""
+    blocks = replaced_blocks(replaced_documents(store, merged))
+    labelled = blocks.select("*", _single_labels("old").alias("old_labels"), _single_labels("new").alias("new_labels"))
+    return labelled.withColumn("labels", F.array_compact(F.array_union("old_labels", "new_labels")))
+
+
+def _place(version: str) -> Column:
+    """Where a version holds the period of column ``fiscal_year``, from 0; NULL where it does not."""
+    at = F.array_position(f"{version}_labels", F.col("fiscal_year"))
+    return F.when(at > 0, (at - 1).cast("int"))
 
 
 def statement_changes(store: DataFrame, merged: DataFrame) -> DataFrame:
-    """Cell-level differences between each replaced document and its replacement."""
-    from periodwise.operators.documents import explode_periods, statement_cells
-
-    pairs = replaced_documents(store, merged)
-    old = _parsed_side(pairs, "old_body")
-    new = _parsed_side(pairs, "new_body")
-    both = old.select("ticker").join(new.select("ticker"), "ticker")
-    old = old.join(both, "ticker", "left_semi")
-    new = new.join(both, "ticker", "left_semi")
-
-    def cells(parsed: DataFrame) -> DataFrame:
-        ok = _unique_labels(explode_periods(parsed))
-        c = statement_cells(parsed).join(ok, ["ticker", "frequency", "fiscal_year"], "left_semi")
-        return c.select("ticker", "frequency", "section", "fiscal_year", "metric", "value")
-
-    key = ["ticker", "frequency", "section", "fiscal_year", "metric"]
-    o = cells(old).withColumnRenamed("value", "old_value").withColumn("in_old", F.lit(True))
-    n = cells(new).withColumnRenamed("value", "new_value").withColumn("in_new", F.lit(True))
-    j = o.join(n, key, "full_outer")
+    """Cell-level differences between each replaced document and its replacement, compared within the document's row."""
+    versions = ("old", "new")
+    sections = F.array(
+        *[F.struct(F.lit(s).alias("section"), *[F.col(v)[s].alias(v) for v in versions]) for s in SECTIONS]
+    )
+    per_section = _shared_axis(store, merged).select("ticker", "frequency", "labels", "old_labels", "new_labels", F.explode(sections).alias("s"))
+    names = F.array_union(*[F.coalesce(F.map_keys(f"s.{v}"), F.array().cast("array<string>")) for v in versions])
+    per_metric = per_section.select("*", F.explode(names).alias("metric"))
+    # a metric that is no array still has its cells, all of them NULL
+    held = [F.coalesce(F.map_contains_key(f"s.{v}", F.col("metric")), F.lit(False)).alias(f"{v}_held") for v in versions]
+    values = [F.try_element_at(f"s.{v}", F.col("metric")).alias(f"{v}_values") for v in versions]
+    metrics = per_metric.select("ticker", "frequency", "s.section", "metric", "labels", "old_labels", "new_labels", *held, *values)
+    cells = metrics.select("*", F.explode("labels").alias("fiscal_year")).select(
+        "ticker", "frequency", "section", "fiscal_year", "metric",
+        *[F.when(F.col(f"{v}_held"), _place(v)).alias(f"{v}_place") for v in versions],
+        *[F.get(f"{v}_values", _place(v)).alias(f"{v}_value") for v in versions],
+    )
+    in_old, in_new = F.col("old_place").isNotNull(), F.col("new_place").isNotNull()
     change = (
-        F.when(F.col("in_old").isNull(), "added")
-        .when(F.col("in_new").isNull(), "removed")
-        .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "changed")
+        F.when(~in_old & in_new, "added")
+        .when(in_old & ~in_new, "removed")
+        .when(in_old & in_new & ~F.col("old_value").eqNullSafe(F.col("new_value")), "changed")
     )
-    return j.select(*key, change.alias("change"), "old_value", "new_value").where(F.col("change").isNotNull())
+    key = ("ticker", "frequency", "section", "fiscal_year", "metric")
+    return cells.select(*key, change.alias("change"), "old_value", "new_value").where(F.col("change").isNotNull())
 
 
 def preliminary_finalized(store: DataFrame, merged: DataFrame) -> DataFrame:
     """Periods flagged preliminary in the replaced document and final in its replacement."""
-    from periodwise.operators.documents import explode_periods
-
-    pairs = replaced_documents(store, merged)
-
-    def flags(body_col: str, flag_name: str) -> DataFrame:
-        periods = explode_periods(_parsed_side(pairs, body_col))
-        ok = _unique_labels(periods)
-        return periods.join(ok, ["ticker", "frequency", "fiscal_year"], "left_semi").select(
-            "ticker", "frequency", "fiscal_year", F.col("preliminary").alias(flag_name)
-        )
-
-    j = flags("old_body", "old_flag").join(flags("new_body", "new_flag"), ["ticker", "frequency", "fiscal_year"])
-    return j.where((F.col("old_flag") == 1) & (F.col("new_flag") == 0)).select("ticker", "frequency", "fiscal_year")
+    periods = _shared_axis(store, merged).select("*", F.explode("labels").alias("fiscal_year"))
+    flag = {v: F.get(F.col(v)["preliminary"], _place(v)) for v in ("old", "new")}
+    return periods.where((flag["old"] == 1) & (flag["new"] == 0)).select("ticker", "frequency", "fiscal_year")

@@ -33,6 +33,28 @@ def test_numbers_keep_their_digits(spark):
     assert {r.t: r.v for r in rows.select("t", variant_text(F.parse_json("t")).alias("v")).collect()} == texts
 
 
+def test_long_numbers_of_a_document_keep_their_digits(spark):
+    written = {
+        "1234567890123456789.0": "1234567890123456789.0",
+        "-1234567890123456789.5000": "-1234567890123456789.5",
+        "123456789012345678.00": "123456789012345678.0",
+        "9" * 43: "9" * 43,
+        "-" + "8" * 25: "-" + "8" * 25,
+        "0." + "1" * 45 + "0": "0." + "1" * 45,
+        # text that looks like a number stays text
+        '"a \\" 1234567890123456789.00, "': 'a " 1234567890123456789.00, ',
+        "2.50": "2.5",
+    }
+    filler = '"' + "x" * 50 + '",' + "1.25," * 20_000
+    body = '{"a":[' + filler + ",".join(written) + "]}"
+    invalid = ['{"a":' + "0" * 45 + "}", '{"a":0' + "1" * 20 + ".0}", "{" + "1" * 45 + ":1}", '{"a":' + "1" * 20 + ".}"]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate([body, *invalid])], "i int, b string")
+    values = F.try_variant_get(parse_object(F.col("b")), "$.a", "array<variant>")
+    found = [r.v for r in rows.select("i", F.transform(values, variant_text).alias("v")).sort("i").collect()]
+    assert found[0][-len(written) :] == list(written.values())
+    assert found[1:] == [None] * len(invalid)
+
+
 def test_nested_and_unclosed_tables():
     page = "<table><tr><td>a<table><tr><td>b</td> <td>c</table>d<td>e<tr><th>head<tr><td>f</table><table><td>g"
     assert texts(page) == [[["ab cd", "e"], ["f"]], [["g"]]]
