@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: arrays of tasks that one other task adds up, and levels of such sums: together enough for a million tasks
+ADDED_AT_ONCE, LEVELS = 100, 3
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body mentions it."""
@@ -45,23 +49,30 @@ def window_hashes(w: Column, size: int) -> Column:
 def summed_over_tasks(rows: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray], pieces: int = 16) -> np.ndarray:
     """The sum of one array per task, each of the same fixed length (a multiple of ``pieces``).
 
-    The arrays are added on the executors, piece by piece; only their sum reaches the driver.
+    The arrays are added on the executors, piece by piece and in levels: first those of ``ADDED_AT_ONCE`` tasks, then as
+    many of these sums, and so on, so that no task reads an array of every other one.  Only the whole sum reaches the driver.
     """
-    kind = "piece int, numbers binary"
+    kind = "piece int, task int, numbers binary"
 
-    def batch_of(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        numbers = [values.astype(np.float64).tobytes() for values in parts.values()]
-        return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array(numbers, pa.binary())], ["piece", "numbers"])
+    def batches_of(parts: dict[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for (piece, task), values in parts.items():
+            columns = [pa.array([piece], pa.int32()), pa.array([task], pa.int32()), pa.array([values.tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["piece", "task", "numbers"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield batch_of(dict(enumerate(np.split(part(batches), pieces))))
+        task = TaskContext.get().partitionId()
+        yield from batches_of({(i, task): values for i, values in enumerate(np.split(part(batches).astype(np.float64), pieces))})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+        totals: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for row in batch.to_pylist():
-                totals[row["piece"]] = totals.get(row["piece"], 0) + np.frombuffer(row["numbers"])
-        yield batch_of(totals)
-
-    found = rows.mapInArrow(split, kind).repartition(pieces, "piece").mapInArrow(add, kind).collect()
+            for piece, task, numbers in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                totals[piece, task] = totals.get((piece, task), 0) + np.frombuffer(numbers)
+        yield from batches_of(totals)
+
+    sums = rows.mapInArrow(split, kind)
+    for _ in range(LEVELS - 1):
+        group = F.floor(F.col("task") / ADDED_AT_ONCE).cast("int")
+        sums = sums.select("piece", group.alias("task"), "numbers").repartition("piece", "task").mapInArrow(add, kind)
+    found = sums.select("piece", F.lit(0).alias("task"), "numbers").repartition(pieces, "piece").mapInArrow(add, kind).collect()
     return np.concatenate([np.frombuffer(row.numbers) for row in sorted(found, key=lambda row: row.piece)] or [np.zeros(0)])

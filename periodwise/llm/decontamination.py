@@ -11,18 +11,17 @@
 
 Words are compared in lower case without punctuation.  Null and empty texts and items match nothing.  Each row of
 ``docs`` is searched whole, in the task that reads it; the items are the query set and are searched for in blocks of
-``ITEMS_AT_ONCE``.  Repeated items are reported one by one; extra columns are ignored.
+``WORDS_AT_ONCE`` words.  Repeated items are reported one by one; extra columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from periodwise.llm.common import summed_over_tasks, whole_text
@@ -36,8 +35,9 @@ RANK = 64
 CANDIDATE, COMMON_WORDS = 0.4, 6
 COPIED, PARAPHRASED = 0.7, 0.5
 ANSWER_WORDS = 5
-ITEMS_AT_ONCE = 5_000
 WORDS_AT_ONCE = 1 << 18
+#: passages and pieces of items whose cosines are held at the same time
+PASSAGES_AT_ONCE, PIECES_AT_ONCE = 1 << 12, 1 << 14
 
 
 def word_ids(text: Column) -> Column:
@@ -141,7 +141,7 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
 class Items:
     """A block of benchmark items with the projections of their pieces, each as long as a passage."""
 
-    def __init__(self, rows: list, basis: np.ndarray):
+    def __init__(self, rows: list[Row], basis: np.ndarray):
         self.basis = basis
         self.keys = [row.item_id for row in rows]
         self.words = [row.ids for row in rows]
@@ -158,17 +158,20 @@ class Items:
 
     def candidates(self, passages: np.ndarray, words: np.ndarray) -> set[tuple[int, int]]:
         """(passage, item) pairs that are close in the latent space and share words."""
-        near = np.flatnonzero(passages @ self.pieces > CANDIDATE)
         words = words.T.copy()
         found = set()
-        for some in range(0, len(near), 1 << 14):
-            p, q = np.divmod(near[some : some + (1 << 14)], len(self.owner))
-            wanted = self.piece_words[:, q]
-            present = np.zeros(wanted.shape, bool)
-            for word in words[:, p]:
-                present |= wanted == word
-            close = present.sum(axis=0) >= np.minimum(COMMON_WORDS, (wanted >= 0).sum(axis=0) // 2 + 1)
-            found.update(zip(p[close].tolist(), self.owner[q[close]].tolist(), strict=True))
+        for low in range(0, len(self.owner), PIECES_AT_ONCE):
+            pieces = self.pieces[:, low : low + PIECES_AT_ONCE]
+            near = np.flatnonzero(passages @ pieces > CANDIDATE)
+            for some in range(0, len(near), 1 << 14):
+                p, q = np.divmod(near[some : some + (1 << 14)], pieces.shape[1])
+                q += low
+                wanted = self.piece_words[:, q]
+                present = np.zeros(wanted.shape, bool)
+                for word in words[:, p]:
+                    present |= wanted == word
+                close = present.sum(axis=0) >= np.minimum(COMMON_WORDS, (wanted >= 0).sum(axis=0) // 2 + 1)
+                found.update(zip(p[close].tolist(), self.owner[q[close]].tolist(), strict=True))
         return found
 
     def check(self, item: int, text: np.ndarray, at: int) -> tuple[float, bool]:
@@ -182,6 +185,19 @@ class Items:
         return common_subsequence(words, near) / len(words), answered
 
 
+def item_blocks(rows: Iterator[Row]) -> Iterator[list[Row]]:
+    """The items in blocks of about ``WORDS_AT_ONCE`` words, which bounds what each worker holds of them."""
+    block, size = [], 0
+    for row in rows:
+        block.append(row)
+        size += len(row.ids)
+        if size >= WORDS_AT_ONCE:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def _search(texts: DataFrame, items: Items) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(items)
 
@@ -195,9 +211,10 @@ def _search(texts: DataFrame, items: Items) -> DataFrame:
             first = np.cumsum(lengths) - lengths
             best: dict[tuple[int, int], tuple[float, bool]] = {}
             padded = np.r_[ids, np.full(2 * STEP, -2, ids.dtype)]
-            for low in range(0, len(passages), 4096):
-                words = padded[starts[low : low + 4096, None] + np.arange(2 * STEP)]
-                for p, item in items.candidates(passages[low : low + 4096], words):
+            for low in range(0, len(passages), PASSAGES_AT_ONCE):
+                some = slice(low, low + PASSAGES_AT_ONCE)
+                words = padded[starts[some, None] + np.arange(2 * STEP)]
+                for p, item in items.candidates(passages[some], words):
                     p += low
                     r = int(row[p])
                     text = ids[first[r] : first[r] + lengths[r]]
@@ -225,7 +242,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer = word_ids(F.col("answer")) if "answer" in benchmark.columns else F.lit(None).cast("array<int>")
     items = benchmark.select(F.col("item_id").cast("bigint"), word_ids(whole_text()).alias("ids"), answer.alias("answer"))
     items = items.where(F.size("ids") > 0)
-    found = [_search(texts, Items(list(block), basis)) for block in batched(items.toLocalIterator(), ITEMS_AT_ONCE)]
+    found = [_search(texts, Items(block, basis)) for block in item_blocks(items.toLocalIterator())]
     nothing = texts.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, shared double, answered boolean")
     return reduce(DataFrame.unionByName, found) if found else nothing
 

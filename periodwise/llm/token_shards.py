@@ -1,6 +1,7 @@
 """Token ids of a corpus as compressed shard files in document order.
 
-A shard is one Parquet file with one row: the wavelet matrix of its ids, and where each document starts.
+A shard is one Parquet file with one row: the wavelet matrix of its ids, where each document starts, and how many tokens
+(``before``) the task that wrote it had written by then.
 Tokens can be read, counted and looked up from that file alone.  Shards follow each other in ascending doc_id
 order (null first); a document is never split, so a task holds one shard and at most one longer document.
 
@@ -26,10 +27,12 @@ from periodwise.llm.common import whole_text
 from periodwise.llm.wavelet import WaveletMatrix
 from periodwise.session import ship_package, work_dir
 
-SHARD = "shard bigint, n_tokens bigint, doc_ids array<bigint>, doc_starts array<bigint>, planes array<binary>, counts array<binary>"
+SHARD = "shard bigint, before bigint, n_tokens bigint, doc_ids array<bigint>, doc_starts array<bigint>, planes array<binary>, counts array<binary>"
 DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 END_ID = 2
 SHARD_TOKENS = 1 << 22
+#: a shard's name is the number of its task, shifted by these bits, and its number within the task
+TASK_BITS = 32
 
 #: a blank between two characters that are not white space: byte-level vocabularies always start a new word there
 WORD_START = re.compile(r"\x20(?<=\S\x20)(?=\S)")
@@ -86,28 +89,28 @@ def write_shards(
     width = max(end_id, *encoder(content).tokenizer.get_vocab().values()).bit_length()
     shared = spark.sparkContext.broadcast(content)
 
-    def shard(number: int, ids: list, parts: list) -> pa.RecordBatch:
+    def shard(number: int, before: int, ids: list, parts: list) -> pa.RecordBatch:
         lengths = np.array([len(p) for p in parts], np.int64)
         planes, counts = WaveletMatrix.pack(np.concatenate(parts), width)
         # partitions follow each other in document order, and so do the shards of one partition
-        name = (TaskContext.get().partitionId() << 32) + number
-        values = [name, int(lengths.sum()), ids, (np.cumsum(lengths) - lengths).tolist(), planes, counts]
-        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.list_(pa.binary())] * 2]
-        names = ["shard", "n_tokens", "doc_ids", "doc_starts", "planes", "counts"]
+        name = (TaskContext.get().partitionId() << TASK_BITS) + number
+        values = [name, before, int(lengths.sum()), ids, (np.cumsum(lengths) - lengths).tolist(), planes, counts]
+        kinds = [*[pa.int64()] * 3, pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.list_(pa.binary())] * 2]
+        names = ["shard", "before", "n_tokens", "doc_ids", "doc_starts", "planes", "counts"]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names)
 
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, parts, size, number = [], [], 0, 0
+        ids, parts, size, number, before = [], [], 0, 0, 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids.append(doc_id.as_py())
                 parts.append(np.append(encoder(shared.value).encode(text.as_py()), np.uint32(end_id)))
                 size += len(parts[-1])
                 if size >= shard_tokens:
-                    yield shard(number, ids, parts)
-                    ids, parts, size, number = [], [], 0, number + 1
+                    yield shard(number, before, ids, parts)
+                    ids, parts, size, number, before = [], [], 0, number + 1, before + size
         if parts:
-            yield shard(number, ids, parts)
+            yield shard(number, before, ids, parts)
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).repartitionByRange("doc_id")
     ordered = ordered.sortWithinPartitions("doc_id", "text")
@@ -124,9 +127,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Each document's place in the whole id stream and a checksum of its ids, decoded from the shards."""
     ship_package(spark)
     shards = read_shards(spark, path)
-    # two numbers per shard of millions of tokens
-    sizes = sorted(shards.select("shard", "n_tokens").collect())
-    starts = dict(zip([s.shard for s in sizes], np.cumsum([0] + [s.n_tokens for s in sizes]).tolist(), strict=False))
+    # two numbers per task that wrote shards, of which there are at most spark.sql.shuffle.partitions
+    task = F.shiftright("shard", TASK_BITS).alias("task")
+    sizes = sorted(shards.groupBy(task).agg(F.max(F.col("before") + F.col("n_tokens")).alias("tokens")).collect())
+    starts = dict(zip([s.task for s in sizes], np.cumsum([0] + [s.tokens for s in sizes]).tolist(), strict=False))
     before = spark.sparkContext.broadcast(starts)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +139,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 ids = WaveletMatrix(row["planes"], row["counts"], row["n_tokens"]).unpack().astype("<u4")
                 bounds = [*row["doc_starts"], row["n_tokens"]]
                 spans = list(zip(bounds, bounds[1:], strict=False))
+                start = before.value[row["shard"] >> TASK_BITS] + row["before"]
                 columns = {
                     "doc_id": row["doc_ids"],
-                    "start": [before.value[row["shard"]] + a for a, _ in spans],
+                    "start": [start + a for a, _ in spans],
                     "n_tokens": [b - a for a, b in spans],
                     "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in spans],
                 }
