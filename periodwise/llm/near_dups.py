@@ -5,9 +5,9 @@
 2. Improved consistent weighted sampling draws ``SAMPLES`` shingles per text; two texts agree on each draw with a
    probability equal to their weighted Jaccard similarity.  Draws are banded, and texts that agree on a whole band
    are compared.
-3. In each band group, every text is compared with its hub, the member that shares groups with the most texts.  While
-   a group has texts that are not linked with each other, all but its hub are grouped again, more finely, and compared
-   with another hub.
+3. In each band group, every text is compared with the group's hub, the member that shares groups with the most texts,
+   and then with a second one.  Texts of groups that are not all linked by then are compared with every other such text
+   that can be similar; their rarest shingles tell which ones can, without losing any.
 4. A pair whose weighted or plain Jaccard similarity reaches ``SIMILARITY`` is linked; classes are the connected
    components.
 
@@ -22,6 +22,7 @@ Extra columns are ignored by ``near_duplicate_classes`` and kept by ``drop_near_
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,10 @@ WEIGHT_STEPS = 8
 #: distinct random draws per sample; ties between shingles are broken by their hashes
 DRAWS = 1 << 16
 ELEMENTS_AT_ONCE = 1 << 21
+#: hubs that the texts of a group are compared with before the pairs left are looked up by their shingles
+HUBS = 2
+#: more than sums of single-precision weights can be off
+ROUNDING = 0.01
 
 
 def shingle_table(docs: DataFrame) -> DataFrame:
@@ -181,11 +186,6 @@ def similar_pairs(pairs: DataFrame, table: DataFrame, levels) -> DataFrame:
     return both.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _picked(*seed: Column) -> Column:
-    """One of the samples, chosen by a seed."""
-    return F.element_at("samples", F.pmod(F.xxhash64(*seed), F.lit(SAMPLES)).cast("int") + 1)
-
-
 def _bands() -> list[Column]:
     # every permutation of the samples is cut into bands, so that all samples are used equally often
     choice = np.random.default_rng(11)
@@ -209,43 +209,89 @@ def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select("band", "n", "t.node", "t.part").unionByName(larger.select("band", "n", "node", "part"))
 
 
-def _compare_to_hubs(members: DataFrame, step: int) -> DataFrame:
-    """(band, node, part, hub, hub_part, reach): every text of an unlinked group with the group's hub.
+def _hubs(members: DataFrame) -> DataFrame:
+    """(band, hub, hub_part, reach): the text of each group that shares groups with the most texts.
 
     Of many copies of one text, only the original may be similar to all others; it also shares groups with the most.
     """
-    members = stored(_grouped(members, _unlinked(members)), "band-members")
     reach = members.groupBy("node").agg(F.sum("n").alias("reach"))
-    order = F.struct("reach", F.xxhash64("node", F.lit(step)), "node")
+    order = F.struct("reach", F.xxhash64("node"), "node")
     hubs = members.join(reach, "node").groupBy("band").agg(F.max_by(F.struct("node", "part", "reach"), order).alias("h"))
-    hubs = stored(hubs.select("band", F.col("h.node").alias("hub"), F.col("h.part").alias("hub_part"), "h.reach"), "band-hubs")
-    return stored(members.drop("n").join(hubs, "band").where("node != hub"), "band-pairs")
+    return stored(hubs.select("band", F.col("h.node").alias("hub"), F.col("h.part").alias("hub_part"), "h.reach"), "band-hubs")
 
 
-def _links(samples: DataFrame, table: DataFrame, levels) -> DataFrame | None:
-    """Pairs of similar texts that connect every class found."""
+def _links(samples: DataFrame, table: DataFrame, levels, frequencies) -> DataFrame:
+    """Pairs of similar texts that connect all similar texts that share a group."""
     # texts that carry the same part are known to be linked with each other
     members = samples.select("node", F.col("node").alias("part"), F.explode(F.array(*_bands())).alias("band"))
-    compared = _compare_to_hubs(members, 0)
-    # only texts that share a group are looked at again
-    grouped = compared.select(F.explode(F.array("node", "hub")).alias("doc_id")).distinct()
-    table = stored(table.select("doc_id", "shingles").join(grouped, "doc_id", "left_semi"), "grouped-texts")
-    links, step = None, 0
-    while not compared.isEmpty():
-        pairs = compared.where("part != hub_part").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        found = stored(similar_pairs(pairs.distinct(), table, levels), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
+    links, grouped = [], None
+    for _ in range(HUBS):
+        members = stored(_grouped(members, _unlinked(members)), "band-members")
+        if grouped is None:
+            # only texts that share a group are looked at again
+            some = members.select(F.col("node").alias("doc_id")).distinct()
+            grouped = stored(table.select("doc_id", "shingles").join(some, "doc_id", "left_semi"), "grouped-texts")
+        hubs = _hubs(members)
+        met = stored(members.drop("n").join(hubs, "band").where("part != hub_part"), "band-pairs")
+        pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        found = stored(similar_pairs(pairs, grouped, levels), "similar-pairs")
+        links.append(found)
         # a linked text joins the part of its furthest-reaching hub in all of its groups, not only where they met
-        alike = compared.join(found, (F.least("node", "hub") == found["a"]) & (F.greatest("node", "hub") == found["b"]), "left_semi")
-        joined = alike.groupBy("node").agg(F.max_by("hub_part", F.struct("reach", "hub")).alias("joined"))
-        rest = compared.select("band", "node", "part").join(joined, "node", "left")
-        rest = stored(rest.select("band", "node", F.coalesce("joined", "part").alias("part")), "band-rest")
-        # unlinked groups go on as finer ones: the number of further samples to agree on doubles each time
-        left = _grouped(rest, _unlinked(rest)).join(samples, "node")
-        finer = [_picked(F.col("band"), F.lit(step), F.lit(i)) for i in range(min(2**step, SAMPLES))]
-        step += 1
-        compared = _compare_to_hubs(left.select("node", "part", F.xxhash64("band", *finer).alias("band")), step)
-    return links
+        alike = met.join(found, (F.least("node", "hub") == found["a"]) & (F.greatest("node", "hub") == found["b"]), "left_semi")
+        joined = stored(alike.groupBy("node").agg(F.max_by("hub_part", F.struct("reach", "hub")).alias("joined")), "joined-parts")
+        # a hub has met its whole group, which goes on without it
+        rest = members.join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti").join(joined, "node", "left")
+        members = rest.select("band", "node", F.coalesce("joined", "part").alias("part"))
+    parts = stored(_grouped(members, _unlinked(members)).select("node", "part").distinct(), "text-parts")
+    left = stored(_sharing_rare_shingles(parts, grouped, levels, frequencies), "left-pairs")
+    links.append(stored(similar_pairs(left, grouped, levels), "similar-pairs"))
+    return reduce(DataFrame.unionByName, links)
+
+
+def _sharing_rare_shingles(parts: DataFrame, table: DataFrame, levels, frequencies) -> DataFrame:
+    """Every pair (a, b) of texts in different parts that can be similar.
+
+    All shingles are put into one order, rare ones first.  What two texts share begins with their first common shingle, so
+    what either has from there on must be enough for the similarity asked for (Xiao et al., "Efficient Similarity Joins for
+    Near Duplicate Detection", WWW 2008).  A text is thus looked up by its rarest shingles only, and no similar pair is lost.
+    """
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _in_parts(batch, "shingles"):
+                rows, shingle, element = _elements(part["shingles"])
+                if not len(rows):
+                    continue
+                counter = shingle % COUNTERS
+                order = np.lexsort((element, frequencies.value[counter], rows))
+                element, counter = element[order], counter[order]
+                starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+                sizes = np.diff(np.r_[starts, len(rows)])
+                fields, enough = [], np.zeros(len(rows), bool)
+                for weight in (np.ones(len(rows)), WEIGHTS[levels.value[counter]]):
+                    total = np.repeat(np.add.reduceat(weight, starts), sizes)
+                    before = np.cumsum(weight) - weight
+                    rest = total - (before - np.repeat(before[starts], sizes))
+                    enough |= rest >= SIMILARITY * total - ROUNDING
+                    fields += [total, rest]
+                # a shingle counted once is in no other text
+                at = np.flatnonzero(enough & (frequencies.value[counter] > 1))
+                kept = part.take(pa.array(rows[at]))
+                columns = [pa.array(element[at].view(np.int64)), kept["node"], kept["part"], *(pa.array(f[at].astype(np.float32)) for f in fields)]
+                yield pa.RecordBatch.from_arrays(columns, ["element", "node", "part", "size", "size_left", "weight", "weight_left"])
+
+    texts = table.join(parts, table["doc_id"] == parts["node"]).select("node", "part", "shingles")
+    schema = "element bigint, node bigint, part bigint, size float, size_left float, weight float, weight_left float"
+    first = texts.mapInArrow(first_shingles, schema).repartition("element")
+    a, b = first.alias("a"), first.alias("b")
+
+    def can_be_shared(what: str) -> Column:
+        least = SIMILARITY / (1 + SIMILARITY) * (F.col(f"a.{what}") + F.col(f"b.{what}")) - ROUNDING
+        return F.least(f"a.{what}_left", f"b.{what}_left") >= least
+
+    similar = (can_be_shared("size") | can_be_shared("weight")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.part") != F.col("b.part"))
+    pairs = a.join(b, (F.col("a.element") == F.col("b.element")) & similar)
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -255,14 +301,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     table = stored(shingle_table(docs), "shingles")
     frequencies = document_frequencies(table)
     levels = spark.sparkContext.broadcast(weight_levels(frequencies, table.count()))
+    counts = spark.sparkContext.broadcast(frequencies)
     texts = table.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     texts = stored(texts, "distinct-texts")
     drawn = sample_table(table, levels).withColumnRenamed("doc_id", "node")
     samples = stored(drawn.join(texts.select("node"), "node", "left_semi").select("node", "samples"), "samples")
-    links = _links(samples, table, levels)
-    classes = texts.withColumn("component", F.col("node"))
-    if links is not None:
-        classes = texts.join(component_roots(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    links = _links(samples, table, levels, counts)
+    classes = texts.join(component_roots(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     # only copies and linked texts need a look-up; all others are their own class
     known = stored(classes.where("copies > 1 OR component != node").select("digest", "component"), "text-classes")
     found = join_per_key(table.select("doc_id", "digest"), known, "digest")

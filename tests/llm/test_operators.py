@@ -125,6 +125,20 @@ def test_copies_unlike_each_other_join_their_original(spark):
     assert {r.class_id for r in near_dups.near_duplicate_classes(documents(spark, texts)).collect()} == {0}
 
 
+def test_similar_texts_are_linked_in_groups_of_unlike_ones(spark):
+    r = np.random.default_rng(1)
+    shingles, samples = r.integers(0, 1 << 30, (32, 100)), r.integers(0, 1 << 30, (32, near_dups.SAMPLES))
+    # all texts share groups, but only the shingles of two are alike
+    samples[:, :40] = samples[0, :40]
+    shingles[21, :95] = shingles[20, :95]
+    rows = [(i, shingles[i].tolist(), samples[i].tolist()) for i in range(32)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, shingles array<int>, samples array<int>")
+    rare = spark.sparkContext.broadcast(np.full(near_dups.COUNTERS, near_dups.WEIGHT_STEPS - 1, np.uint8))
+    counts = spark.sparkContext.broadcast(np.full(near_dups.COUNTERS, 2))
+    links = near_dups._links(texts.selectExpr("doc_id AS node", "samples"), texts.select("doc_id", "shingles"), rare, counts)
+    assert {tuple(link) for link in links.collect()} == {(20, 21)}
+
+
 def test_texts_that_agree_on_two_thirds_of_their_samples_share_a_band(spark):
     r = np.random.default_rng(3)
     one = r.integers(0, 1 << 30, (5000, near_dups.SAMPLES))
