@@ -1,5 +1,6 @@
 """JSON bodies and page tables at the edges of their rules.  All bodies and pages are made up for the tests."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from periodwise.functions.html_tables import extract_tables
@@ -82,3 +83,13 @@ def test_a_huge_span_takes_no_memory(spark):
         (10**9 - 3, "x", "x"), (10**9 - 2, "x", "x"), (10**9 - 1, "x", "0"), (10**9, "Mar26", "1"), (10**9 + 1, "Jun26", "2"),
     ]
     assert pages.html_table_cells(parsed).where("table_no = 1").limit(3).count() == 3
+
+
+def test_few_pages_are_held_at_a_time():
+    html = [None, *["<table><tr><td>a<td colspan=2>b</table>"] * 99]
+    batch = pa.RecordBatch.from_pydict({"ticker": list(range(100)), "fetched": [h is not None for h in html], "repaired": html})
+    parts = list(pages._parse_batches(iter([batch])))
+    assert max(len(part) for part in parts) <= pages.PAGES_AT_ONCE
+    found = pa.Table.from_batches(parts).to_pylist()
+    cells = [{"text": "a", "start": 0, "span": 1}, {"text": "b", "start": 1, "span": 2}]
+    assert found == [{"ticker": i, "fetched": i > 0, "tables": [[cells]] if i else None} for i in range(100)]
