@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from periodwise.functions.html_tables import extract_tables
 from periodwise.operators import pages
 from periodwise.functions.json_values import object_parses_ignoring_repeats, parse_object, variant_text
+from periodwise.plans import jobs
 
 
 def texts(page):
@@ -93,3 +94,8 @@ def test_few_pages_are_held_at_a_time():
     found = pa.Table.from_batches(parts).to_pylist()
     cells = [{"text": "a", "start": 0, "span": 1}, {"text": "b", "start": 1, "span": 2}]
     assert found == [{"ticker": i, "fetched": i > 0, "tables": [[cells]] if i else None} for i in range(100)]
+
+
+def test_the_coverage_report_parses_each_page_once(spark, data_dir):
+    plan = jobs.coverage_report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
