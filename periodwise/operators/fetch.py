@@ -14,7 +14,7 @@ request rate is bounded by ``concurrency / pause``.
 Paid requests go through a ``RequestJournal``, which makes each of them at most
 once, whatever is stopped or lost on the way:
 
-* requests are dealt into batches; a batch is stored as intended before its first
+* requests are dealt into batches; a batch is marked as intended before its first
   call, and its answers are stored before anything uses them;
 * a run that finds a batch intended but not answered does not repeat it: its calls
   may have been made, so they are logged as failures;
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from periodwise.session import ship_package
-from periodwise.sources.snapshots import finished, written_once
+from periodwise.sources.snapshots import finished, mark_finished, written_once
 
 Transport = Callable[[dict], tuple]
 
@@ -163,7 +163,7 @@ class RequestJournal:
                 return known.selectExpr(
                     "*", "CAST(NULL AS int) AS http_status", "CAST(NULL AS string) AS body", f"'{IN_DOUBT}' AS error", "0 AS attempts"
                 )
-            written_once(self.spark, intended, lambda: known)
+            mark_finished(self.spark, intended)
             return fetch_with_retry(requests, transport, attempts=1, retry_delay=0.0, pause=0.0, paid=True)
 
         written_once(self.spark, self._answers(batch), answered)
