@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from periodwise.operators import versions
 from periodwise.plans import jobs
 from tests import bruteforce as bf
 from tests.compare import assert_same_rows
@@ -64,6 +65,13 @@ def test_history_shows_what_was_known_at_any_time(spark, data_dir):
                 joined[key] = s.valid_to, s.value
 
 
+def test_history_of_many_versions_is_the_same_in_small_groups(spark, data_dir, monkeypatch):
+    base = os.path.join(data_dir, "sf0.001")
+    whole = jobs.statement_history(spark, base).collect()
+    monkeypatch.setattr(versions, "TOGETHER", 1)
+    assert_same_rows(jobs.statement_history(spark, base), whole)
+
+
 def test_trailing_totals(spark, data_dir):
     for base in folders(data_dir):
         expected = []
