@@ -60,6 +60,13 @@ def fetched_documents(fetches: DataFrame, winners: DataFrame) -> DataFrame:
     return one.select("object_key", "body", F.col("at").alias("modified_at"), F.lit("fetched").alias("source"), "request_id")
 
 
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Of fetched documents in several versions, the newest one of each key; only keys and times are compared."""
+    newest = versions.groupBy("object_key").agg(F.max(_version("modified_at")).alias("new"))
+    winners = newest.select("object_key", F.col("new.at").alias("modified_at"), "new.request_id")
+    return versions.join(winners, ["object_key", "modified_at", "request_id"], "left_semi")
+
+
 def document_upsert(store: DataFrame, fetches: DataFrame) -> DataFrame:
     """The merged store: one row per key in either input, holding its newest version."""
     winners = winning_fetches(store, fetches)

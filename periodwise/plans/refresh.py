@@ -9,7 +9,7 @@ Order of the steps and why:
    any request, so what this run asks for no longer changes.
 3. Each worklisted ticker is requested once, through a journal that stores every
    answer before it is used (``RequestJournal``).
-4. Answers newer than the stored documents replace them, in the buckets concerned.
+4. Answers newer than the stored documents are stored beside them and take their place.
 5. The statement tables are brought up to date for the replaced documents.
 
 Every step stores its result below ``run_dir`` or as a new version in the
@@ -31,7 +31,6 @@ from periodwise.operators.fetch import RequestJournal, Transport
 from periodwise.operators.fetch_log import is_success
 from periodwise.plans import document_store as ds
 from periodwise.plans.statements import build_statements, read_loaded_quarters, update_statements
-from periodwise.sources.buckets import BucketStore
 from periodwise.sources.snapshots import PartStore, written_once
 
 
@@ -41,7 +40,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.history = PartStore(spark, f"{root}/availability")
-        self.documents = BucketStore(spark, f"{root}/documents")
+        self.documents = PartStore(spark, f"{root}/documents")
         self.statements = f"{root}/statements"
 
     def load(self, availability: DataFrame, doc_store: DataFrame) -> None:
@@ -96,13 +95,14 @@ def load_cycle(
     ``replayed_requests``).  Columns: ticker, latest_available, loaded_before, loaded_after, replaced, still_stale.
     """
     spark = warehouse.spark
+    run = run_dir.rstrip("/").rpartition("/")[2]
     if scraped is not None:
-        warehouse.history.add(run_dir.rstrip("/").rpartition("/")[2], scraped)
+        warehouse.history.add(run, scraped)
     worklist = written_once(spark, f"{run_dir}/worklist", warehouse.worklist)
     responses = RequestJournal(spark, f"{run_dir}/requests").run(requests(worklist), transport)
 
     newer = written_once(spark, f"{run_dir}/replaced", lambda: ds.newer_documents(warehouse.documents, responses))
-    ds.put_documents(warehouse.documents, newer)
+    ds.put_documents(warehouse.documents, newer, run)
     update_statements(spark, newer, warehouse.statements)
 
     replaced = newer.select(ticker_from_key(F.col("object_key")).alias("ticker"), F.lit(True).alias("replaced"))

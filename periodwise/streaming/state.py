@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from periodwise.functions.periods import month_label_to_date, utc_date
-from periodwise.operators.graphs import stored
-from periodwise.plans.document_store import load_documents, newer_documents, put_documents
-from periodwise.sources.buckets import BucketStore
-from periodwise.sources.snapshots import SnapshotStore, path_exists
+from periodwise.plans.document_store import fold_documents, load_documents, newer_documents, put_documents
+from periodwise.sources.snapshots import PartStore, SnapshotStore, path_exists
 
 # Event-time lateness accepted before a day's counts are final (outcomes are logged up to 5 days late).
 DEFAULT_LATENESS = "7 days"
+# Batches whose documents lie beside the store before all of it is written anew.
+BATCHES_BESIDE = 50
 
 
 def first_version(spark: SparkSession, store: SnapshotStore, checkpoint: str) -> int:
@@ -131,17 +131,17 @@ def document_upsert_stream(
 ) -> StreamingQuery:
     """Apply the fetch log to the document store batch by batch, starting from ``initial_store``.
 
-    A batch rewrites only the buckets of the documents it replaces.
+    A batch stores only the documents that it replaces or adds; every ``BATCHES_BESIDE`` batches they are folded into the store.
     """
-    store = BucketStore(spark, store_root)
-    if store.version() is None:
-        load_documents(store, initial_store, 0)
+    store = PartStore(spark, store_root)
+    if not store.parts():
+        load_documents(store, initial_store)
     first = first_version(spark, store.versions, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = first + batch_id
-        if not store.versions.is_committed(version):
-            put_documents(store, stored(newer_documents(store, batch), "newer_documents"), version)
+        if len(store.parts()) > BATCHES_BESIDE:
+            fold_documents(store)
+        put_documents(store, newer_documents(store, batch), f"batch-{first + batch_id}")
 
     return start(fetches, "append", apply, checkpoint, available_now)
 
