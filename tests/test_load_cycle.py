@@ -127,6 +127,36 @@ def test_calls_without_a_stored_answer_are_not_repeated(spark, tmp_path):
     assert vendor.made() == [] and {(r.ticker, r.http_status, r.error) for r in rows} == {("A", None, fetch.IN_DOUBT), ("B", None, fetch.IN_DOUBT)}
 
 
+@dataclass
+class StoppedVendor(CountingVendor):
+    """Breaks the whole run, not only the call, when a certain ticker is asked for."""
+
+    stops_at: str = ""
+
+    def __call__(self, request):
+        answer = super().__call__(request)
+        if request["ticker"] == self.stops_at:
+            raise SystemExit("made-up stop")
+        return answer
+
+
+def test_many_batches_take_few_jobs_and_a_stop_loses_one_batch(spark, tmp_path):
+    requests = spark.range(60).selectExpr("id AS request_id", "concat('T', id) AS ticker")
+    run = lambda vendor: RequestJournal(spark, str(tmp_path / "journal"), batch_size=2).run(requests, vendor).collect()
+    calls = str(tmp_path / "calls")
+    with pytest.raises(Exception, match="made-up stop|Python worker"):
+        run(StoppedVendor(calls, stops_at="T30"))
+    spark.sparkContext.setJobGroup("journal", "requests in 30 batches of two")
+    rows = run(CountingVendor(calls))
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup("journal")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    made = CountingVendor(calls).made()
+    assert len(made) == len(set(made)) and len(rows) == 60
+    # the two tasks had a request or so each on the way
+    assert 1 <= sum(r.error == fetch.IN_DOUBT for r in rows) <= 8
+    assert len(jobs_run) < 30
+
+
 def test_failed_answers_replace_nothing(warehouse, tmp_path):
     vendor = CountingVendor(str(tmp_path / "calls"), fails=True)
     before = read_documents(warehouse.documents).collect()
