@@ -14,8 +14,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,31 +37,69 @@ TASK_BITS = 32
 #: a blank between two characters that are not white space: byte-level vocabularies always start a new word there
 WORD_START = re.compile(r"\x20(?<=\S\x20)(?=\S)")
 CACHED_WORDS = 1 << 20
+#: new words that are encoded as one text
+WORDS_AT_ONCE = 1 << 10
+#: how byte-level vocabularies write a blank and a line feed
+WORD_STARTS = ("\u0120", "\u010a")
+MARKS = ",.;:!?#$%&*"
+#: letters below are letters in every version of Unicode that a tokenizer may have been built with
+OLD_LETTERS = "\u0530"
 
 
 class Encoder:
-    """Encodes each distinct word once and joins the ids, which equals encoding the whole text."""
+    """Encodes each distinct word once and joins the ids, which equals encoding the whole text.
+
+    A word begins with the blank or line feed before it.  New words are encoded together, as one text; their ids begin where a
+    token begins with either.  Marks behind a word are tokens of their own, so the word is looked up without them.
+    """
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith(WORD_STARTS)]] = True
         self.known: dict[str, bytes] = {}
-
-    def _ids(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        self.marks: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of words, which have no blank inside and a line feed only in front."""
+        ends = {word: core for word in words if (core := word.rstrip(MARKS)) != word and core[-1:].isalnum() and core[-1] < OLD_LETTERS}
+        missing = [word for word in words.union(ends.values()) if word not in ends and word not in self.known]
+        for low in range(0, len(missing), WORDS_AT_ONCE):
+            some = missing[low : low + WORDS_AT_ONCE]
+            ids = self._ids("".join([word if word[0] == "\n" else " " + word for word in some]))
+            bounds = [*(np.flatnonzero(self.starts_word[ids]) * ids.itemsize).tolist(), ids.nbytes]
+            joined = ids.tobytes()
+            self.known.update(zip(some, [joined[a:b] for a, b in pairwise(bounds)], strict=True))
+        for word, core in ends.items():
+            marks = word[len(core) :]
+            if marks not in self.marks:
+                self.marks[marks] = self._ids(marks).tobytes()
+            self.known[word] = self.known[core] + self.marks[marks]
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, without special tokens around it."""
-        first, *rest = WORD_START.split(text)
-        new = list(set(rest).difference(self.known))
+        apart: dict[str, bytes] = {}
+        if " ".join(text.split()) == text.replace("\n", " "):
+            first, *rest = text.replace("\n", " \n").split(" ")
+        else:
+            # white space beside other white space starts no word, so what it parts stays together
+            first, *rest = WORD_START.split(text)
+            apart = {word: self._ids(" " + word).tobytes() for word in set(rest) if " " in word or "\n" in word}
+        new = set(rest).difference(self.known, apart)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list(set(rest))
-        self.known.update(zip(new, self._ids([" " + word for word in new]), strict=True))
-        return np.frombuffer(b"".join([*self._ids([first]), *map(self.known.__getitem__, rest)]), np.uint32)
+            self.marks.clear()
+            new = set(rest).difference(apart)
+        self._learn(new)
+        found = [apart[word] if word in apart else self.known[word] for word in rest] if apart else map(self.known.__getitem__, rest)
+        return np.frombuffer(b"".join([self._ids(first).tobytes(), *found]), np.uint32)
 
 
 _encoders: dict[str, Encoder] = {}
