@@ -31,3 +31,11 @@ def test_values_are_the_same_text_with_and_without_fractions_beside_them(spark):
 def test_a_body_is_parsed_once_and_again_only_for_long_numbers(spark):
     bodies = spark.createDataFrame([("{}",)], "body string").select(parse_object(F.col("body")).alias("doc"))
     assert len(re.findall(r"parse_?json", optimized(bodies), re.I)) == 2
+
+
+def test_a_metric_is_looked_up_once_for_all_periods_of_a_document(spark):
+    blocks = blocks_of(spark, {"balance_sheet": {"Cash": ["1", "2"], "Debt": ["3"]}}).localCheckpoint()
+    table = docs.section_table(blocks, "quarterly", "balance_sheet", ["Cash", "Debt"])
+    assert [tuple(r) for r in table.collect()] == [("AB", "2024-03", 0, "1", "3"), ("AB", "2024-06", 1, "2", None)]
+    per_period = optimized(table).partition("Generate")[0]
+    assert "element_at" not in per_period
